@@ -21,6 +21,8 @@ _MINUS_WHOLE = r"^-?[0-9]+$"
 # One flat JSON array: no nesting, no objects, nothing after the closing bracket;
 # brackets inside strings are allowed. Possessive quantifiers keep long lists
 # (thousands of elements) linear.
+# Standard JSON only: Spark's reader would otherwise accept single-quoted strings.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FLAT_ARRAY = r'^\[(?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+")*+\]$'
 
 
@@ -102,7 +104,7 @@ def json_list(text: Column) -> Column:
     Strings, numbers and true/false become text, JSON null becomes NULL.
     """
     t = trim_whitespace(text)
-    return F.when(t.rlike(_FLAT_ARRAY), F.from_json(t, "array<string>"))
+    return F.when(t.rlike(_FLAT_ARRAY), F.from_json(t, "array<string>", _STRICT_JSON))
 
 
 def quoted_list(text: Column) -> Column:
