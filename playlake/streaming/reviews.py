@@ -24,6 +24,20 @@ from playlake.plans.silver import clean_reviews_l
 from playlake.schemas import raw_schema
 
 BATCH_COL = "batch_id"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Keeps aggregate state off the JVM heap and checkpoints it incrementally, so
+# millions of keys do not pressure executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store unless the session already names a provider.
+
+    The provider of an existing checkpoint is recorded with it, so restarts keep
+    whatever the first run used.
+    """
+    if not spark.conf.get(_STATE_PROVIDER, None):
+        spark.conf.set(_STATE_PROVIDER, ROCKSDB_PROVIDER)
 
 
 def raw_reviews_stream(
@@ -76,6 +90,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
 
 
 def _start_changes(agg: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    use_rocksdb_state(agg.sparkSession)
     writer = agg.writeStream.outputMode("update").foreachBatch(_change_log_writer(path))
     return _start(writer, checkpoint, available_now)
 
@@ -142,6 +157,7 @@ def start_watermarked_daily_volume(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, lateness: str = "7 days",
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
+    use_rocksdb_state(spark)
     cleaned = clean_reviews_l(raw_reviews_stream(spark, feed_dir, max_files_per_trigger))
     writer = (watermarked_daily_volume(cleaned, lateness).writeStream.format("parquet")
               .option("path", out_dir).outputMode("append"))
