@@ -21,10 +21,9 @@ from playlake.functions import (
     literal_pattern_title_key,
     minutes_to_hours,
     price_band,
-    price_band_rank,
     safe_ratio,
 )
-from playlake.operators import all_not_null, explode_values, union_all
+from playlake.operators import all_not_null, explode_values, order_by_labels, union_all
 
 TitleKey = Callable[[Column], Column]
 
@@ -340,10 +339,11 @@ def price_vs_feedback(overview: DataFrame) -> DataFrame:
         F.avg("avg_hours_played").alias("avg_hours_played"),
         F.sum("reviews_total_cnt").cast("bigint").alias("reviews_total_cnt"),
     )
-    return out.select(
+    out = out.select(
         "price_bucket", F.col("games_cnt").cast("bigint").alias("games_cnt"),
         "avg_rating", "recommendation_rate", "avg_hours_played", "reviews_total_cnt",
-    ).orderBy(price_band_rank(F.col("price_bucket")))
+    )
+    return order_by_labels(out, "price_bucket", PRICE_BANDS)
 
 
 __all__ = [

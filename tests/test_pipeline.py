@@ -43,3 +43,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     cols = ["playerid", "country", "games_reviewed_cnt", "reviews_total_cnt", "helpful_votes_total"]
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
     assert b.select(cols).exceptAll(a.select(cols)).count() == 0
+
+
+def test_gold_tables_store_a_comment_on_every_column(spark):
+    from playlake.schemas import GOLD_SCHEMAS
+
+    lake = jobs.new_lake(spark, "comments")
+    for table, schema in GOLD_SCHEMAS.items():
+        lake.ensure_table("gold", table, schema)
+        described = spark.sql(f"DESCRIBE TABLE {lake.name('gold', table)}").collect()
+        comments = {r.col_name: r.comment for r in described if r.col_name in schema.fieldNames()}
+        assert set(comments) == set(schema.fieldNames())
+        assert all(comments.values()), table
