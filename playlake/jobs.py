@@ -309,3 +309,15 @@ def review_flag_feedback(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def hot_game_review_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.hot_game_review_share(_clean(spark, raw_dir, "reviews_l"))
+
+
+def release_year_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    overview = gold.market_games_overview(
+        _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "game_prices"),
+        _clean(spark, raw_dir, "reviews_l"), _clean(spark, raw_dir, "reviews_m"),
+    )
+    return reports.release_year_overview(overview)
+
+
+def developer_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.developer_performance(_raw(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "reviews_l"))

@@ -17,6 +17,7 @@ from playlake.functions import (
     grouped_number,
     is_whole_number,
     minutes_to_hours,
+    quoted_list,
     safe_ratio,
     strict_title_key,
 )
@@ -404,3 +405,63 @@ def duplicate_review_deliveries(raw_reviews_l: DataFrame) -> DataFrame:
         _numeric_sorted(F.col("ids")).alias("row_ids"),
         (F.col("variants") == 1).alias("identical"),
     )
+
+
+# ---------------------------------------------------------------- catalogue cohorts
+
+def release_year_overview(overview: DataFrame) -> DataFrame:
+    """Games overview rolled up by release year: games, reviews, weighted rate, mean price."""
+    rows = overview.where(F.col("release_date").isNotNull())
+    out = rows.groupBy(F.year("release_date").alias("release_year")).agg(
+        F.count_distinct("gameid").alias("games_cnt"),
+        F.sum("reviews_total_cnt").alias("reviews_total_cnt"),
+        F.sum("reviews_positive_cnt").alias("positive"),
+        F.avg("price_usd").alias("avg_price"),
+    )
+    return out.select(
+        F.col("release_year").cast("int").alias("release_year"),
+        F.col("games_cnt").cast("bigint").alias("games_cnt"),
+        F.col("reviews_total_cnt").cast("bigint").alias("reviews_total_cnt"),
+        safe_ratio(F.col("positive"), F.col("reviews_total_cnt")).alias("recommendation_rate"),
+        "avg_price",
+    ).orderBy("release_year")
+
+
+def catalogue_developers(raw_games: DataFrame) -> DataFrame:
+    """Distinct (developer, gameid) pairs parsed from the raw catalogue's developer lists.
+
+    Lists are read like genres (quote style normalised, flat JSON array); rows
+    without an id or title, or with an unreadable list, contribute nothing.
+    """
+    devs = quoted_list(F.col("developers"))
+    rows = raw_games.where(all_not_null("gameid", "title", devs)).select(
+        "gameid", F.explode(devs).alias("developer")
+    )
+    return rows.where(F.col("developer").isNotNull()).distinct()
+
+
+def developer_performance(raw_games: DataFrame, reviews_l: DataFrame) -> DataFrame:
+    """Per developer: reviewed games, large-feed reviews, recommendation rate and mean hours.
+
+    Reviews are summed per game first; a game counts in full for each of its
+    developers.
+    """
+    per_game = reviews_l.where(all_not_null("gameid", "recommended", "hours_played")).groupBy("gameid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("recommended")).alias("pos"),
+        F.sum(minutes_to_hours(F.col("hours_played"))).alias("hours"),
+    )
+    joined = catalogue_developers(raw_games).join(per_game, "gameid")
+    out = joined.groupBy("developer").agg(
+        F.count(F.lit(1)).alias("games_cnt"),
+        F.sum("n").alias("reviews_cnt"),
+        F.sum("pos").alias("pos"),
+        F.sum("hours").alias("hours"),
+    )
+    return out.select(
+        "developer",
+        F.col("games_cnt").cast("bigint").alias("games_cnt"),
+        F.col("reviews_cnt").cast("bigint").alias("reviews_cnt"),
+        safe_ratio(F.col("pos"), F.col("reviews_cnt")).alias("recommendation_rate"),
+        safe_ratio(F.col("hours"), F.col("reviews_cnt")).alias("avg_hours_played"),
+    )

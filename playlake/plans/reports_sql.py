@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the analytical reports and checks."""
 
-from playlake.plans.gold_sql import COLLAPSED_KEY
-from playlake.plans.silver_sql import REVIEWS_L_KEPT, WS, with_clean
+from playlake.plans.gold_sql import COLLAPSED_KEY, MARKET_GAMES_OVERVIEW_SQL
+from playlake.plans.silver_sql import REVIEWS_L_KEPT, WS, json_list_sql, with_clean
 from playlake.schemas import RAW_COLUMNS
 
 STRICT_KEY = "lower(trim({c}, " + WS + "))"
@@ -182,3 +182,31 @@ SELECT row_id, review_id, CASE
   ELSE 'vote_over_cap' END AS reason
 FROM reviews_l WHERE NOT coalesce(({REVIEWS_L_KEPT}), false)
 """
+
+RELEASE_YEAR_OVERVIEW_SQL = f"""
+WITH ov AS ({MARKET_GAMES_OVERVIEW_SQL})
+SELECT CAST(year(release_date) AS INTEGER) AS release_year, CAST(count(DISTINCT gameid) AS BIGINT) AS games_cnt,
+       CAST(sum(reviews_total_cnt) AS BIGINT) AS reviews_total_cnt,
+       CAST(sum(reviews_positive_cnt) AS DOUBLE) / sum(reviews_total_cnt) AS recommendation_rate,
+       avg(price_usd) AS avg_price
+FROM ov WHERE release_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+_DEV_LIST = json_list_sql("replace(developers, '''', '\"')")
+
+DEVELOPER_PERFORMANCE_SQL = f"""{with_clean("reviews_l")},
+d AS (
+  SELECT DISTINCT gameid, developer FROM (
+    SELECT gameid, unnest(devs) AS developer FROM (
+      SELECT gameid, {_DEV_LIST} AS devs FROM games_list WHERE gameid IS NOT NULL AND title IS NOT NULL
+    ) WHERE devs IS NOT NULL
+  ) WHERE developer IS NOT NULL
+),
+g AS (
+  SELECT gameid, count(*) AS n, count(*) FILTER (WHERE recommended) AS pos, sum(hours_played / 60.0) AS h
+  FROM reviews_l_clean WHERE recommended IS NOT NULL AND hours_played IS NOT NULL GROUP BY gameid
+)
+SELECT developer, CAST(count(*) AS BIGINT) AS games_cnt, CAST(sum(n) AS BIGINT) AS reviews_cnt,
+       CAST(sum(pos) AS DOUBLE) / sum(n) AS recommendation_rate, sum(h) / sum(n) AS avg_hours_played
+FROM d JOIN g ON d.gameid = g.gameid GROUP BY developer
+"""

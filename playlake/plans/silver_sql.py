@@ -15,7 +15,8 @@ def _iso_date(col: str) -> str:
     return f"(CASE WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') THEN try_cast({t} AS DATE) END)"
 
 
-def _json_list(text: str) -> str:
+def json_list_sql(text: str) -> str:
+    """A flat JSON array of text parsed to VARCHAR[]; NULL when the text is not one."""
     t = f"trim({text}, {WS})"
     return f"""(CASE WHEN regexp_matches({t}, {FLAT_ARRAY}) THEN try(from_json({t}, '["VARCHAR"]')) END)"""
 
@@ -23,7 +24,7 @@ def _json_list(text: str) -> str:
 CLEAN_GAMES_LIST_SQL = f"""
 SELECT gameid, game_name, genres, release_date FROM (
   SELECT gameid, title AS game_name,
-         {_json_list("replace(genres, '''', '\"')")} AS genres,
+         {json_list_sql("replace(genres, '''', '\"')")} AS genres,
          {_iso_date("release_date")} AS release_date
   FROM games_list WHERE gameid IS NOT NULL AND title IS NOT NULL
 ) WHERE genres IS NOT NULL
@@ -71,7 +72,7 @@ SELECT name AS game_name, short_description,
        pg AS genres, rd AS release_date, overall_player_rating
 FROM (
   SELECT *,
-    {_json_list("CASE WHEN starts_with(trim(genres, " + WS + "), '[\"') THEN genres ELSE replace(genres, '''', '\"') END")} AS pg,
+    {json_list_sql("CASE WHEN starts_with(trim(genres, " + WS + "), '[\"') THEN genres ELSE replace(genres, '''', '\"') END")} AS pg,
     CASE WHEN regexp_matches(release_date, '^[0-9]{{1,2}} [A-Za-z]{{3}}, [0-9]{{4}}$')
          THEN CAST(try_strptime(release_date, '%d %b, %Y') AS DATE) END AS rd
   FROM games_description

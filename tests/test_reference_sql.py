@@ -65,9 +65,11 @@ CASES = {
     "silver_append_rerun": (jobs.silver_append_rerun, pipeline_sql.SILVER_APPEND_RERUN_SQL),
     "reviews_l_sharded_restart": (jobs.reviews_l_sharded_restart, silver_sql.CLEAN_REVIEWS_L_SQL),
     "mart_invariant_checks": (jobs.mart_invariant_checks, pipeline_sql.MART_INVARIANT_CHECKS_SQL),
+    "release_year_overview": (jobs.release_year_overview, reports_sql.RELEASE_YEAR_OVERVIEW_SQL),
+    "developer_performance": (jobs.developer_performance, reports_sql.DEVELOPER_PERFORMANCE_SQL),
 }
 
-ORDERED = {"price_vs_feedback"}
+ORDERED = {"price_vs_feedback", "release_year_overview"}
 # Whole-chain jobs are slow; they run on the smallest tables only.
 CHAIN = {"full_refresh_rerun", "silver_append_rerun", "build_gold", "mart_invariant_checks"}
 
