@@ -54,6 +54,13 @@ class Lake:
         )
         return name
 
+    def comment_columns(self, layer: str, table: str, comments: dict[str, str]) -> None:
+        """Store or change column comments of an existing table."""
+        name = self.name(layer, table)
+        for column, comment in comments.items():
+            text = comment.replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{column}` COMMENT '{text}'")
+
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{table}")
 

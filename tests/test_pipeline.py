@@ -55,3 +55,14 @@ def test_gold_tables_store_a_comment_on_every_column(spark):
         comments = {r.col_name: r.comment for r in described if r.col_name in schema.fieldNames()}
         assert set(comments) == set(schema.fieldNames())
         assert all(comments.values()), table
+
+
+def test_comment_columns_changes_stored_comments(spark):
+    from playlake.schemas import SILVER_SCHEMAS
+
+    lake = jobs.new_lake(spark, "recomment")
+    lake.ensure_table("silver", "players", SILVER_SCHEMAS["players"])
+    lake.comment_columns("silver", "players", {"country": "Country as listed, untrimmed"})
+    described = {r.col_name: r.comment for r in spark.sql(
+        f"DESCRIBE TABLE {lake.name('silver', 'players')}").collect()}
+    assert described["country"] == "Country as listed, untrimmed"
