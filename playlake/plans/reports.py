@@ -465,3 +465,24 @@ def developer_performance(raw_games: DataFrame, reviews_l: DataFrame) -> DataFra
         safe_ratio(F.col("pos"), F.col("reviews_cnt")).alias("recommendation_rate"),
         safe_ratio(F.col("hours"), F.col("reviews_cnt")).alias("avg_hours_played"),
     )
+
+
+def player_library_value(purchased: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per player: distinct games owned, how many have a price, and their summed newest price.
+
+    Ownership is distinct (player, game) pairs over all of the player's library
+    rows; prices hold one newest price per game.
+    """
+    owned = purchased.select("playerid", F.explode("library").alias("gameid")).distinct()
+    priced = owned.join(prices.select("gameid", "usd"), "gameid", "left")
+    out = priced.groupBy("playerid").agg(
+        F.count(F.lit(1)).alias("owned_games"),
+        F.count("usd").alias("priced_games"),
+        F.sum("usd").alias("library_value_usd"),
+    )
+    return out.select(
+        "playerid",
+        F.col("owned_games").cast("bigint").alias("owned_games"),
+        F.col("priced_games").cast("bigint").alias("priced_games"),
+        "library_value_usd",
+    )

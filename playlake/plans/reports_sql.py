@@ -210,3 +210,11 @@ SELECT developer, CAST(count(*) AS BIGINT) AS games_cnt, CAST(sum(n) AS BIGINT)
        CAST(sum(pos) AS DOUBLE) / sum(n) AS recommendation_rate, sum(h) / sum(n) AS avg_hours_played
 FROM d JOIN g ON d.gameid = g.gameid GROUP BY developer
 """
+
+PLAYER_LIBRARY_VALUE_SQL = f"""{with_clean("purchased_games", "game_prices")},
+owned AS (SELECT DISTINCT playerid, unnest(library) AS gameid FROM purchased_games_clean)
+SELECT o.playerid, CAST(count(*) AS BIGINT) AS owned_games, CAST(count(p.usd) AS BIGINT) AS priced_games,
+       sum(p.usd) AS library_value_usd
+FROM owned o LEFT JOIN game_prices_clean p ON o.gameid = p.gameid
+GROUP BY o.playerid
+"""

@@ -67,6 +67,7 @@ CASES = {
     "mart_invariant_checks": (jobs.mart_invariant_checks, pipeline_sql.MART_INVARIANT_CHECKS_SQL),
     "release_year_overview": (jobs.release_year_overview, reports_sql.RELEASE_YEAR_OVERVIEW_SQL),
     "developer_performance": (jobs.developer_performance, reports_sql.DEVELOPER_PERFORMANCE_SQL),
+    "player_library_value": (jobs.player_library_value, reports_sql.PLAYER_LIBRARY_VALUE_SQL),
 }
 
 ORDERED = {"price_vs_feedback", "release_year_overview"}
