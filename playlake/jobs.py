@@ -152,13 +152,16 @@ def reviews_l_sharded_restart(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ marts
 
-def market_games_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
-    lake = new_lake(spark, "overview")
-    mart = gold.market_games_overview(
+def _overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return gold.market_games_overview(
         _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "game_prices"),
         _clean(spark, raw_dir, "reviews_l"), _clean(spark, raw_dir, "reviews_m"),
     )
-    return _stored_mart(lake, "dm_market_games_overview", mart)
+
+
+def market_games_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Builds the games overview, stores it as a gold mart and returns the stored rows."""
+    return _stored_mart(new_lake(spark, "overview"), "dm_market_games_overview", _overview(spark, raw_dir))
 
 
 def player_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -178,22 +181,13 @@ def genre_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def price_vs_feedback(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Stores the games overview, bands the stored rows, stores and returns the bands."""
+    """Stores the games overview, bands the stored rows, stores and returns the bands in band order."""
     lake = new_lake(spark, "bands")
-    overview = market_games_overview_stored(lake, raw_dir)
+    overview = _stored_mart(lake, "dm_market_games_overview", _overview(spark, raw_dir))
     bands = _stored_mart(lake, "dm_price_vs_feedback", gold.price_vs_feedback(overview))
     return bands.orderBy(price_band_rank(F.col("price_bucket")))
 
 
-def market_games_overview_stored(lake: Lake, raw_dir: str) -> DataFrame:
-    spark = lake.spark
-    mart = gold.market_games_overview(
-        _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "game_prices"),
-        _clean(spark, raw_dir, "reviews_l"), _clean(spark, raw_dir, "reviews_m"),
-    )
-    return _stored_mart(lake, "dm_market_games_overview", mart)
-
-
 def market_games_overview_corrected(spark: SparkSession, raw_dir: str) -> DataFrame:
     return gold.market_games_overview_corrected(
         _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "game_prices"),
@@ -312,11 +306,7 @@ def hot_game_review_share(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def release_year_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
-    overview = gold.market_games_overview(
-        _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "game_prices"),
-        _clean(spark, raw_dir, "reviews_l"), _clean(spark, raw_dir, "reviews_m"),
-    )
-    return reports.release_year_overview(overview)
+    return reports.release_year_overview(_overview(spark, raw_dir))
 
 
 def developer_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
