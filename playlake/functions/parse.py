@@ -18,12 +18,17 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 _DISPLAY_DATE = r"^[0-9]{1,2} [A-Za-z]{3}, [0-9]{4}$"
 _SIGNED_WHOLE = r"^[+-]?[0-9]+$"
 _MINUS_WHOLE = r"^-?[0-9]+$"
+_JSON_WS = r"[ \t\n\r]*+"
+_JSON_INT = r"-?+(?:0|[1-9][0-9]*+)"
+# A JSON array of integer literals, surrounding whitespace allowed. Possessive
+# quantifiers keep the match linear and free of deep backtracking.
+_INT_ARRAY = rf"^{_JSON_WS}\[{_JSON_WS}(?:{_JSON_INT}(?:{_JSON_WS},{_JSON_WS}{_JSON_INT})*+)?+{_JSON_WS}\]{_JSON_WS}$"
 # One flat JSON array: no nesting, no objects, nothing after the closing bracket;
 # brackets inside strings are allowed. Possessive quantifiers keep long lists
 # (thousands of elements) linear.
+_FLAT_ARRAY = r'^\[(?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+")*+\]$'
 # Standard JSON only: Spark's reader would otherwise accept single-quoted strings.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FLAT_ARRAY = r'^\[(?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+")*+\]$'
 
 
 def strict(parsed: Column, raw: Column, what: str, keep: Column | None = None) -> Column:
@@ -122,10 +127,18 @@ def mixed_quoted_list(text: Column) -> Column:
 
 
 def id_list(text: Column) -> Column:
-    """A JSON array of 32-bit integers, as their decimal text; NULL if it is not one."""
-    ints = F.try_parse_json(text).try_cast("array<int>")
+    """A JSON array of 32-bit integers, as their decimal text; NULL if it is not one.
+
+    Elements must be JSON integer literals (no fraction, exponent, quotes or
+    leading zeros); the text is checked against that grammar, split on commas
+    and each element cast with a range check, which is much cheaper than a
+    general JSON parse for lists thousands of elements long.
+    """
+    stripped = F.regexp_replace(text, r"[\[\] \t\n\r]", "")
+    parts = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ","))
+    ints = F.transform(parts, lambda x: x.try_cast("int"))
     return F.when(
-        F.forall(ints, lambda x: x.isNotNull()),
+        text.rlike(_INT_ARRAY) & F.forall(ints, lambda x: x.isNotNull()),
         F.transform(ints, lambda x: x.cast("string")),
     )
 

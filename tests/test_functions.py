@@ -51,7 +51,9 @@ def test_mixed_quoted_list(spark, text, expected):
 
 @pytest.mark.parametrize("text, expected", [
     ("[3,1,3]", ["3", "1", "3"]), ("[1, 2]", ["1", "2"]), ("[]", []),
-    ("[1,x]", None), ("[3000000000]", None),
+    ("[1,x]", None), ("[3000000000]", None), ('["1"]', None), ("[1.5]", None), ("[true]", None),
+    ("[null]", None), ("[[1]]", None), ('{"a": 1}', None), ("7", None), ("[2147483647]", ["2147483647"]),
+    ("[-2147483648]", ["-2147483648"]), ("[2147483648]", None),
 ])
 def test_id_list(spark, text, expected):
     assert one(spark, pf.id_list, text) == expected
