@@ -39,3 +39,11 @@ def test_mart_scan_reads_only_needed_columns(spark):
     text = plan(df)
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "weighted_vote_score" not in scan and "author_last_played" not in scan
+
+
+def test_newest_price_is_reduced_before_the_shuffle(spark):
+    text = plan(jobs.clean_game_prices(spark, data_dir("sf0.001")))
+    lines = text.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(gameid" in line)
+    assert any("partial_max" in line for line in lines[exchange:]), text
+
