@@ -64,8 +64,20 @@ class Lake:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{table}")
 
-    def replace(self, df: DataFrame, layer: str, table: str, schema: T.StructType) -> None:
-        """Overwrite the table's rows with ``df``'s, bound by position."""
+    def drop(self, layer: str, table: str) -> None:
+        """Remove the table from the catalog; its files stay where they are."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+
+    def replace(
+        self, df: DataFrame, layer: str, table: str, schema: T.StructType, drop_first: bool = False
+    ) -> None:
+        """Overwrite the table's rows with ``df``'s, bound by position.
+
+        ``drop_first`` re-creates the table definition (schema and comments)
+        before writing.
+        """
+        if drop_first:
+            self.drop(layer, table)
         name = self.ensure_table(layer, table, schema)
         df.write.insertInto(name, overwrite=True)
 

@@ -66,3 +66,17 @@ def test_comment_columns_changes_stored_comments(spark):
     described = {r.col_name: r.comment for r in spark.sql(
         f"DESCRIBE TABLE {lake.name('silver', 'players')}").collect()}
     assert described["country"] == "Country as listed, untrimmed"
+
+
+def test_replace_with_drop_first_recreates_the_definition(spark):
+    from pyspark.sql import types as T
+
+    lake = jobs.new_lake(spark, "dropfirst")
+    old = T.StructType([T.StructField("a", T.StringType(), True, {"comment": "old"})])
+    new = T.StructType([T.StructField("a", T.StringType(), True, {"comment": "new"})])
+    lake.replace(spark.createDataFrame([("x",)], "a string"), "bronze", "t", old)
+    lake.replace(spark.createDataFrame([("y",), ("z",)], "a string"), "bronze", "t", new, drop_first=True)
+    assert sorted(r.a for r in lake.read("bronze", "t").collect()) == ["y", "z"]
+    comment = [r.comment for r in spark.sql(f"DESCRIBE TABLE {lake.name('bronze', 't')}").collect()
+               if r.col_name == "a"][0]
+    assert comment == "new"
