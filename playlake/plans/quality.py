@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import epoch_seconds, vote_within_cap
 from playlake.operators import duplicate_key_count, union_all
-from playlake.plans.silver import CLEANERS, REVIEWS_L_REQUIRED, VOTE_CAP
+from playlake.plans.silver import CLEANERS, REVIEWS_L_REQUIRED, ROW_FILTERS, VOTE_CAP, price_candidate
 
 GAMEID_CHECK = "duplicate_count(gameid) = 0"
 
@@ -55,14 +55,21 @@ def raw_key_duplicate_report(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def cleaning_reject_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Per raw feed: rows received, rows its cleaning job keeps, and rows dropped."""
+    """Per raw feed: rows received, rows its cleaning job keeps, and rows dropped.
+
+    Each feed is read once: received and kept rows are counted in one
+    aggregation with the cleaning job's own row filter. Prices keep one row
+    per game among the candidate rows, so superseded prices count as dropped.
+    """
     rows = []
-    for table, clean in CLEANERS.items():
-        received = raw[table].agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("kept_rows", F.lit(0))
-        kept = clean(raw[table]).agg(F.count(F.lit(1)).alias("kept_rows")).withColumn("raw_rows", F.lit(0))
-        rows.append(received.unionByName(kept).select(F.lit(table).alias("table_name"), "raw_rows", "kept_rows"))
-    rows = [union_all(rows).groupBy("table_name").agg(
-        F.sum("raw_rows").alias("raw_rows"), F.sum("kept_rows").alias("kept_rows"))]
+    for table in CLEANERS:
+        if table in ROW_FILTERS:
+            kept = F.count_if(ROW_FILTERS[table]())
+        else:
+            kept = F.count_distinct(F.when(price_candidate(), F.col("gameid")))
+        rows.append(raw[table].agg(
+            F.count(F.lit(1)).alias("raw_rows"), kept.alias("kept_rows")
+        ).select(F.lit(table).alias("table_name"), "raw_rows", "kept_rows"))
     return union_all(rows).select(
         "table_name",
         F.col("raw_rows").cast("bigint").alias("raw_rows"),

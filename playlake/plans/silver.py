@@ -34,11 +34,15 @@ VOTE_CAP = 1000
 LOAD_SHARDS = 4
 
 
+def games_list_keep() -> Column:
+    """Catalogue rows kept: id, title and a readable genre list."""
+    return all_not_null("gameid", "title", quoted_list(F.col("genres")))
+
+
 def clean_games_list(raw: DataFrame) -> DataFrame:
     """Catalogue with parsed genre lists; an unreadable release date becomes NULL."""
     genres = quoted_list(F.col("genres"))
-    keep = all_not_null("gameid", "title", genres)
-    return raw.where(keep).select(
+    return raw.where(games_list_keep()).select(
         "gameid",
         F.col("title").alias("game_name"),
         genres.alias("genres"),
@@ -46,20 +50,28 @@ def clean_games_list(raw: DataFrame) -> DataFrame:
     )
 
 
+def players_keep() -> Column:
+    return all_not_null("playerid", "country")
+
+
 def clean_players(raw: DataFrame) -> DataFrame:
     """Players that have an id and a country; values are copied unchanged."""
-    return raw.where(all_not_null("playerid", "country")).select("playerid", "country")
+    return raw.where(players_keep()).select("playerid", "country")
+
+
+def price_candidate() -> Column:
+    """A raw price row that may become a game's current price: id, price and a valid date."""
+    return all_not_null("gameid", "usd", iso_date(F.col("date_acquired")))
 
 
 def price_candidates(raw: DataFrame) -> DataFrame:
-    """Price rows that may become a game's current price: id, price and a valid date.
+    """Candidate price rows with their parsed date.
 
     Filtering comes before ranking, so a newer row without a price never hides
     an older price.
     """
-    acquired = iso_date(F.col("date_acquired"))
-    return raw.where(all_not_null("gameid", "usd", acquired)).select(
-        "gameid", acquired.alias("date_acquired"), "usd"
+    return raw.where(price_candidate()).select(
+        "gameid", iso_date(F.col("date_acquired")).alias("date_acquired"), "usd"
     )
 
 
@@ -78,17 +90,25 @@ def clean_game_prices(raw: DataFrame) -> DataFrame:
     return newest_price(price_candidates(raw)).select("gameid", price_value().alias("usd"))
 
 
+def purchased_games_keep() -> Column:
+    return all_not_null("playerid", "library")
+
+
 def clean_purchased_games(raw: DataFrame) -> DataFrame:
     """Player libraries as arrays of game-id text; a malformed kept list stops the job."""
-    keep = all_not_null("playerid", "library")
+    keep = purchased_games_keep()
     library = strict(id_list(F.col("library")), F.col("library"), "library", keep)
     return raw.where(keep).select("playerid", library.alias("library"))
 
 
+def reviews_s_keep() -> Column:
+    return all_not_null("playerid", "gameid", "review", "helpful", "funny", iso_date(F.col("posted")))
+
+
 def clean_reviews_s(raw: DataFrame) -> DataFrame:
     """Short reviews with 64-bit ids, 32-bit votes and a posting date; no vote cap."""
     posted = iso_date(F.col("posted"))
-    keep = all_not_null("playerid", "gameid", "review", "helpful", "funny", posted)
+    keep = reviews_s_keep()
 
     def whole(name: str, dtype: str) -> Column:
         return strict(F.col(name).try_cast(dtype), F.col(name), name, keep).alias(name)
@@ -103,15 +123,23 @@ def clean_reviews_s(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_reviews_m(raw: DataFrame) -> DataFrame:
-    """Title-keyed scraped reviews without vote outliers or unknown labels."""
-    recommended = label_to_boolean(F.col("recommendation"), "recommended", "not recommended")
-    keep = (
-        all_not_null("hours_played", "helpful", "funny", "game_name", recommended)
+def _recommendation() -> Column:
+    return label_to_boolean(F.col("recommendation"), "recommended", "not recommended")
+
+
+def reviews_m_keep() -> Column:
+    return (
+        all_not_null("hours_played", "helpful", "funny", "game_name", _recommendation())
         & vote_within_cap(F.col("helpful"), VOTE_CAP, allow_plus=False)
         & vote_within_cap(F.col("funny"), VOTE_CAP, allow_plus=False)
     )
 
+
+def clean_reviews_m(raw: DataFrame) -> DataFrame:
+    """Title-keyed scraped reviews without vote outliers or unknown labels."""
+    recommended = _recommendation()
+    keep = reviews_m_keep()
+
     def vote(name: str) -> Column:
         return strict(F.col(name).try_cast("int"), F.col(name), name, keep).alias(name)
 
@@ -125,15 +153,18 @@ def clean_reviews_m(raw: DataFrame) -> DataFrame:
     )
 
 
+def games_description_keep() -> Column:
+    return all_not_null(
+        "name", "short_description", "long_description", "genres", "overall_player_rating",
+        mixed_quoted_list(F.col("genres")), display_date(F.col("release_date")),
+    )
+
+
 def clean_games_description(raw: DataFrame) -> DataFrame:
     """Store pages with parsed tags and display dates, boilerplate heading removed."""
     genres = mixed_quoted_list(F.col("genres"))
     released = display_date(F.col("release_date"))
-    keep = all_not_null(
-        "name", "short_description", "long_description", "genres",
-        "overall_player_rating", genres, released,
-    )
-    return raw.where(keep).select(
+    return raw.where(games_description_keep()).select(
         F.col("name").alias("game_name"),
         "short_description",
         strip_boilerplate(F.col("long_description")).alias("long_description"),
@@ -191,6 +222,17 @@ def reviews_l_shard(n: int = LOAD_SHARDS) -> Column:
     return hash_shard(F.col("text_created"), n)
 
 
+# Row filters of the jobs that keep one output row per kept input row.
+ROW_FILTERS = {
+    "games_list": games_list_keep,
+    "players": players_keep,
+    "purchased_games": purchased_games_keep,
+    "reviews_s": reviews_s_keep,
+    "reviews_m": reviews_m_keep,
+    "games_description": games_description_keep,
+    "reviews_l": reviews_l_keep,
+}
+
 CLEANERS = {
     "games_list": clean_games_list,
     "players": clean_players,

@@ -80,3 +80,31 @@ def test_replace_with_drop_first_recreates_the_definition(spark):
     comment = [r.comment for r in spark.sql(f"DESCRIBE TABLE {lake.name('bronze', 't')}").collect()
                if r.col_name == "a"][0]
     assert comment == "new"
+
+
+def test_incremental_engagement_matches_full_mart(spark):
+    from pyspark.sql import functions as F
+
+    from playlake.plans.gold import player_engagement
+    from playlake.plans.incremental import EngagementStore
+    from playlake.plans.silver import clean_players
+
+    players = read_raw_table(spark, data_dir("odd"), "players")
+    reviews = read_raw_table(spark, data_dir("odd"), "reviews_l")
+
+    def part(df, n, k):
+        return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(k)) == n)
+
+    store = EngagementStore(spark, jobs.new_lake(spark, "incr").root)
+    store.apply(0, None, None)
+    store.apply(1, None, part(reviews, 0, 2))
+    store.apply(2, part(players, 1, 2), part(reviews, 1, 2))
+    mart = store.apply(3, part(players, 0, 2), None)
+    full = player_engagement(clean_players(players), clean_reviews_l(reviews))
+    cols = ["playerid", "country", "games_reviewed_cnt", "reviews_total_cnt", "helpful_votes_total",
+            "funny_votes_total"]
+    assert mart.select(cols).exceptAll(full.select(cols)).count() == 0
+    assert full.select(cols).exceptAll(mart.select(cols)).count() == 0
+    diff = mart.join(full, "playerid").where(
+        F.abs(mart.total_hours_played - full.total_hours_played) > 1e-9 * F.abs(full.total_hours_played))
+    assert diff.count() == 0
