@@ -121,3 +121,16 @@ def test_title_keys(spark):
     assert one(spark, pf.literal_pattern_title_key, "Red\\ssFox  Two") == "red fox  two"
     assert one(spark, pf.collapsed_title_key, "Red  Fox") == one(spark, pf.collapsed_title_key, " RED FOX")
     assert one(spark, pf.literal_pattern_title_key, "Red  Fox") != "red fox"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_shard_assignment_matches_zlib_on_every_row(spark, folder):
+    from playlake import jobs
+    from playlake.sources import read_raw_table
+    from tests.conftest import data_dir
+
+    got = {r.row_id: r.shard for r in jobs.review_shard_assignment(spark, data_dir(folder)).collect()}
+    raw = read_raw_table(spark, data_dir(folder), "reviews_l").select("row_id", "text_created").collect()
+    want = {r.row_id: None if r.text_created is None else zlib.crc32(r.text_created.encode("utf-8")) % 4
+            for r in raw}
+    assert got == want and len(got) == len(raw)
