@@ -16,7 +16,6 @@ from playlake.functions.measures import (
     hash_shard,
     minutes_to_hours,
     price_band,
-    price_band_rank,
     safe_ratio,
 )
 from playlake.functions.parse import (
@@ -40,7 +39,7 @@ from playlake.functions.parse import (
 __all__ = [
     "WHITESPACE", "collapsed_title_key", "literal_pattern_title_key", "strict_title_key",
     "trim_whitespace", "PRICE_BANDS", "hash_shard", "minutes_to_hours", "price_band",
-    "price_band_rank", "safe_ratio", "display_date", "epoch_seconds", "epoch_to_date",
+    "safe_ratio", "display_date", "epoch_seconds", "epoch_to_date",
     "flag", "grouped_number", "id_list", "iso_date", "is_whole_number", "json_list",
     "label_to_boolean", "mixed_quoted_list", "quoted_list", "strict", "strip_boilerplate",
     "vote_within_cap",

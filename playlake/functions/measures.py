@@ -32,11 +32,3 @@ def price_band(price: Column) -> Column:
         .when((price >= 20) & (price < 30), F.lit("20-30"))
         .otherwise(F.lit("30+"))
     )
-
-
-def price_band_rank(band: Column) -> Column:
-    """Sort position of a band label; unknown labels go last."""
-    expr = F.when(band == PRICE_BANDS[0], F.lit(0))
-    for i, label in enumerate(PRICE_BANDS[1:], start=1):
-        expr = expr.when(band == label, F.lit(i))
-    return expr.otherwise(F.lit(len(PRICE_BANDS)))

@@ -12,9 +12,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playlake.functions import price_band_rank
+from playlake.functions import PRICE_BANDS
+from playlake.operators import order_by_labels
 from playlake.plans import gold, pipeline, quality, reports, silver
 from playlake.schemas import GOLD_SCHEMAS
 from playlake.session import configure, new_work_dir
@@ -185,7 +185,7 @@ def price_vs_feedback(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake = new_lake(spark, "bands")
     overview = _stored_mart(lake, "dm_market_games_overview", _overview(spark, raw_dir))
     bands = _stored_mart(lake, "dm_price_vs_feedback", gold.price_vs_feedback(overview))
-    return bands.orderBy(price_band_rank(F.col("price_bucket")))
+    return order_by_labels(bands, "price_bucket", PRICE_BANDS)
 
 
 def market_games_overview_corrected(spark: SparkSession, raw_dir: str) -> DataFrame:

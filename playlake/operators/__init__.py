@@ -4,6 +4,7 @@ from playlake.operators.core import (
     all_not_null,
     duplicate_key_count,
     explode_values,
+    label_rank,
     latest_per_key,
     order_by_labels,
     union_all,
@@ -16,7 +17,7 @@ from playlake.operators.sketch import (
 )
 
 __all__ = [
-    "all_not_null", "duplicate_key_count", "explode_values", "latest_per_key",
+    "all_not_null", "duplicate_key_count", "explode_values", "label_rank", "latest_per_key",
     "order_by_labels", "union_all", "DEFAULT_LG_K", "distinct_sketch", "merge_sketches",
     "sketch_estimate",
 ]

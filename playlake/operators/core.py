@@ -43,15 +43,17 @@ def explode_values(df: DataFrame, array_col: str, name: str) -> DataFrame:
     return df.select(*rest, F.explode(array_col).alias(name)).where(F.col(name).isNotNull())
 
 
-def order_by_labels(df: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
-    """Sort by a fixed label order; labels not listed go last."""
+def label_rank(col: Column, labels: Sequence[str]) -> Column:
+    """Position of a label in ``labels``; labels not listed rank after all of them."""
     rank = F.lit(len(labels))
-    expr = None
-    for i, label in enumerate(labels):
-        expr = (F.when(F.col(col) == label, F.lit(i)) if expr is None
-                else expr.when(F.col(col) == label, F.lit(i)))
-    rank = expr.otherwise(rank) if expr is not None else rank
-    return df.orderBy(rank, F.col(col))
+    for i in reversed(range(len(labels))):
+        rank = F.when(col == labels[i], F.lit(i)).otherwise(rank)
+    return rank
+
+
+def order_by_labels(df: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
+    """Sort by a fixed label order; labels not listed go last, in text order."""
+    return df.orderBy(label_rank(F.col(col), labels), F.col(col))
 
 
 def duplicate_key_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
