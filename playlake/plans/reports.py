@@ -345,7 +345,11 @@ def hot_game_review_share(reviews_l: DataFrame) -> DataFrame:
     levels = grouped.select("reviews_cnt").distinct().withColumn(
         "review_rank", F.dense_rank().over(Window.orderBy(F.col("reviews_cnt").desc()))
     )
-    return _with_share(grouped, "reviews_cnt").join(levels, "reviews_cnt").select(
+    # k distinct counts need at least 1 + 2 + ... + k = k(k+1)/2 reviews, so the
+    # levels table has at most sqrt(2 * reviews) rows (about 450k rows for 10^11
+    # reviews): small enough to broadcast, and joining it by broadcast avoids a
+    # shuffle skewed on common counts such as 1.
+    return _with_share(grouped, "reviews_cnt").join(F.broadcast(levels), "reviews_cnt").select(
         "gameid",
         F.col("reviews_cnt").cast("bigint").alias("reviews_cnt"),
         "share",
