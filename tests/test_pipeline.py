@@ -108,3 +108,18 @@ def test_incremental_engagement_matches_full_mart(spark):
     diff = mart.join(full, "playerid").where(
         F.abs(mart.total_hours_played - full.total_hours_played) > 1e-9 * F.abs(full.total_hours_played))
     assert diff.count() == 0
+
+
+def test_build_silver_fails_on_a_strict_cast_error(spark):
+    from playlake.schemas import RAW_TABLES
+    from tests.helpers import raw
+
+    lake = jobs.new_lake(spark, "strict")
+    landing = {t: raw(spark, t, []) for t in RAW_TABLES}
+    # A made-up short review whose vote text cannot be read although the row is kept.
+    landing["reviews_s"] = raw(spark, "reviews_s", [{
+        "reviewid": "1", "playerid": "7", "gameid": "9", "review": "x", "helpful": "many",
+        "funny": "0", "posted": "2020-01-02"}])
+    pipeline.snapshot_bronze(lake, landing)
+    with pytest.raises(PySparkException):
+        pipeline.build_silver(lake)
