@@ -384,30 +384,49 @@ def player_country_conflicts(players: DataFrame) -> DataFrame:
     return out.select("playerid", "countries", F.col("countries")[0].alias("chosen_country"))
 
 
+def content_fingerprints(columns: list[str]) -> tuple[F.Column, F.Column]:
+    """Two independent 64-bit fingerprints of a row's values in ``columns``.
+
+    Each value is tagged (``v`` + text, or ``n`` for NULL) so NULL, empty text
+    and shifted values hash differently; the second hash starts from another
+    seed. Rows that differ get equal fingerprint pairs only on a 128-bit collision.
+    """
+    tagged = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in columns]
+    return F.xxhash64(*tagged), F.xxhash64(F.lit("second seed"), *tagged)
+
+
 def duplicate_review_deliveries(raw_reviews_l: DataFrame) -> DataFrame:
     """Reviews delivered under two or more row numbers, and whether the copies are identical.
 
-    Repeated review ids are found from the id column alone; only their rows are
-    then grouped by full content.
+    One pass reduces every row to narrow content fingerprints and groups them
+    by review id with partial aggregation, so review text never crosses a
+    shuffle. Copies are identical when all their fingerprints agree. Row
+    numbers of the repeated reviews are then gathered from a two-column
+    projection of the feed.
     """
-    repeated = (
+    content = [c for c in raw_reviews_l.columns if c not in ("row_id", "review_id")]
+    h1, h2 = content_fingerprints(content)
+    per_review = (
         raw_reviews_l.where(F.col("review_id").isNotNull())
-        .groupBy("review_id").agg(F.count(F.lit(1)).alias("copies"))
+        .select("review_id", h1.alias("h1"), h2.alias("h2"))
+        .groupBy("review_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            ((F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))).alias("identical"),
+        )
         .where(F.col("copies") > 1)
     )
-    content = [c for c in raw_reviews_l.columns if c not in ("row_id", "review_id")]
-    rows = raw_reviews_l.join(repeated.select("review_id"), "review_id", "left_semi")
-    variants = rows.groupBy("review_id", F.struct(*content).alias("content")).agg(
-        F.collect_list("row_id").alias("ids")
-    )
-    out = variants.groupBy("review_id").agg(
-        F.count(F.lit(1)).alias("variants"), F.flatten(F.collect_list("ids")).alias("ids")
+    ids = (
+        raw_reviews_l.select("review_id", "row_id")
+        .join(per_review.select("review_id"), "review_id", "left_semi")
+        .groupBy("review_id")
+        .agg(F.collect_list("row_id").alias("ids"))
     )
-    return out.select(
+    return per_review.join(ids, "review_id").select(
         "review_id",
-        F.size("ids").cast("bigint").alias("copies"),
+        F.col("copies").cast("bigint").alias("copies"),
         _numeric_sorted(F.col("ids")).alias("row_ids"),
-        (F.col("variants") == 1).alias("identical"),
+        "identical",
     )
 
 

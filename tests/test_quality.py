@@ -39,3 +39,19 @@ def test_reject_counts_treat_superseded_prices_as_dropped(spark):
            for r in quality.cleaning_reject_counts(tables).collect()}
     assert out["game_prices"] == (3, 1, 2)
     assert out["players"] == (0, 0, 0)
+
+
+def test_duplicate_deliveries_compare_whole_content(spark):
+    from playlake.plans import reports
+
+    base = review_l("1", "p", review_id="r1")
+    rows = raw(spark, "reviews_l", [
+        dict(base, row_id="10"), dict(base, row_id="9"),                       # identical copies
+        dict(base, row_id="3", review_id="r2"), dict(base, row_id="4", review_id="r2", language=None),
+        dict(base, row_id="5", review_id="r3", language=""), dict(base, row_id="6", review_id="r3"),
+        dict(base, row_id="7", review_id="r4"),                                # delivered once
+        dict(base, row_id="8", review_id=None), dict(base, row_id="11", review_id=None),
+    ])
+    got = {r.review_id: (r.copies, r.row_ids, r.identical)
+           for r in reports.duplicate_review_deliveries(rows).collect()}
+    assert got == {"r1": (2, ["9", "10"], True), "r2": (2, ["3", "4"], False), "r3": (2, ["5", "6"], False)}
