@@ -313,6 +313,10 @@ def developer_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.developer_performance(_raw(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "reviews_l"))
 
 
+def publisher_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.publisher_performance(_raw(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "reviews_l"))
+
+
 def player_library_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.player_library_value(
         _clean(spark, raw_dir, "purchased_games"), _clean(spark, raw_dir, "game_prices")

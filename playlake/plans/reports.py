@@ -450,39 +450,40 @@ def release_year_overview(overview: DataFrame) -> DataFrame:
     ).orderBy("release_year")
 
 
-def catalogue_developers(raw_games: DataFrame) -> DataFrame:
-    """Distinct (developer, gameid) pairs parsed from the raw catalogue's developer lists.
+def catalogue_credits(raw_games: DataFrame, column: str) -> DataFrame:
+    """Distinct (name, gameid) pairs parsed from a list column of the raw catalogue.
 
-    Lists are read like genres (quote style normalised, flat JSON array); rows
-    without an id or title, or with an unreadable list, contribute nothing.
+    ``column`` is ``developers`` or ``publishers``. Lists are read like genres
+    (quote style normalised, flat JSON array); rows without an id or title, or
+    with an unreadable list, contribute nothing.
     """
-    devs = quoted_list(F.col("developers"))
-    rows = raw_games.where(all_not_null("gameid", "title", devs)).select(
-        "gameid", F.explode(devs).alias("developer")
+    names = quoted_list(F.col(column))
+    rows = raw_games.where(all_not_null("gameid", "title", names)).select(
+        "gameid", F.explode(names).alias("name")
     )
-    return rows.where(F.col("developer").isNotNull()).distinct()
+    return rows.where(F.col("name").isNotNull()).distinct()
 
 
-def developer_performance(raw_games: DataFrame, reviews_l: DataFrame) -> DataFrame:
-    """Per developer: reviewed games, large-feed reviews, recommendation rate and mean hours.
+def credit_performance(raw_games: DataFrame, reviews_l: DataFrame, column: str, name: str) -> DataFrame:
+    """Per credited developer or publisher: reviewed games, reviews, rate and mean hours.
 
-    Reviews are summed per game first; a game counts in full for each of its
-    developers.
+    Reviews are summed per game first; a game counts in full for each name it
+    credits.
     """
     per_game = reviews_l.where(all_not_null("gameid", "recommended", "hours_played")).groupBy("gameid").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("recommended")).alias("pos"),
         F.sum(minutes_to_hours(F.col("hours_played"))).alias("hours"),
     )
-    joined = catalogue_developers(raw_games).join(per_game, "gameid")
-    out = joined.groupBy("developer").agg(
+    joined = catalogue_credits(raw_games, column).join(per_game, "gameid")
+    out = joined.groupBy("name").agg(
         F.count(F.lit(1)).alias("games_cnt"),
         F.sum("n").alias("reviews_cnt"),
         F.sum("pos").alias("pos"),
         F.sum("hours").alias("hours"),
     )
     return out.select(
-        "developer",
+        F.col("name").alias(name),
         F.col("games_cnt").cast("bigint").alias("games_cnt"),
         F.col("reviews_cnt").cast("bigint").alias("reviews_cnt"),
         safe_ratio(F.col("pos"), F.col("reviews_cnt")).alias("recommendation_rate"),
@@ -490,6 +491,16 @@ def developer_performance(raw_games: DataFrame, reviews_l: DataFrame) -> DataFra
     )
 
 
+def developer_performance(raw_games: DataFrame, reviews_l: DataFrame) -> DataFrame:
+    """Per developer: reviewed games, large-feed reviews, recommendation rate and mean hours."""
+    return credit_performance(raw_games, reviews_l, "developers", "developer")
+
+
+def publisher_performance(raw_games: DataFrame, reviews_l: DataFrame) -> DataFrame:
+    """Per publisher: reviewed games, large-feed reviews, recommendation rate and mean hours."""
+    return credit_performance(raw_games, reviews_l, "publishers", "publisher")
+
+
 def player_library_value(purchased: DataFrame, prices: DataFrame) -> DataFrame:
     """Per player: distinct games owned, how many have a price, and their summed newest price.
 

@@ -192,25 +192,29 @@ SELECT CAST(year(release_date) AS INTEGER) AS release_year, CAST(count(DISTINCT
 FROM ov WHERE release_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
-_DEV_LIST = json_list_sql("replace(developers, '''', '\"')")
-
-DEVELOPER_PERFORMANCE_SQL = f"""{with_clean("reviews_l")},
+def _credit_performance_sql(column: str, name: str) -> str:
+    names = json_list_sql(f"replace({column}, '''', '\"')")
+    return f"""{with_clean("reviews_l")},
 d AS (
-  SELECT DISTINCT gameid, developer FROM (
-    SELECT gameid, unnest(devs) AS developer FROM (
-      SELECT gameid, {_DEV_LIST} AS devs FROM games_list WHERE gameid IS NOT NULL AND title IS NOT NULL
-    ) WHERE devs IS NOT NULL
-  ) WHERE developer IS NOT NULL
+  SELECT DISTINCT gameid, credit FROM (
+    SELECT gameid, unnest(names) AS credit FROM (
+      SELECT gameid, {names} AS names FROM games_list WHERE gameid IS NOT NULL AND title IS NOT NULL
+    ) WHERE names IS NOT NULL
+  ) WHERE credit IS NOT NULL
 ),
 g AS (
   SELECT gameid, count(*) AS n, count(*) FILTER (WHERE recommended) AS pos, sum(hours_played / 60.0) AS h
   FROM reviews_l_clean WHERE recommended IS NOT NULL AND hours_played IS NOT NULL GROUP BY gameid
 )
-SELECT developer, CAST(count(*) AS BIGINT) AS games_cnt, CAST(sum(n) AS BIGINT) AS reviews_cnt,
+SELECT credit AS {name}, CAST(count(*) AS BIGINT) AS games_cnt, CAST(sum(n) AS BIGINT) AS reviews_cnt,
        CAST(sum(pos) AS DOUBLE) / sum(n) AS recommendation_rate, sum(h) / sum(n) AS avg_hours_played
-FROM d JOIN g ON d.gameid = g.gameid GROUP BY developer
+FROM d JOIN g ON d.gameid = g.gameid GROUP BY credit
 """
 
+
+DEVELOPER_PERFORMANCE_SQL = _credit_performance_sql("developers", "developer")
+PUBLISHER_PERFORMANCE_SQL = _credit_performance_sql("publishers", "publisher")
+
 PLAYER_LIBRARY_VALUE_SQL = f"""{with_clean("purchased_games", "game_prices")},
 owned AS (SELECT DISTINCT playerid, unnest(library) AS gameid FROM purchased_games_clean)
 SELECT o.playerid, CAST(count(*) AS BIGINT) AS owned_games, CAST(count(p.usd) AS BIGINT) AS priced_games,

@@ -68,6 +68,7 @@ CASES = {
     "release_year_overview": (jobs.release_year_overview, reports_sql.RELEASE_YEAR_OVERVIEW_SQL),
     "developer_performance": (jobs.developer_performance, reports_sql.DEVELOPER_PERFORMANCE_SQL),
     "player_library_value": (jobs.player_library_value, reports_sql.PLAYER_LIBRARY_VALUE_SQL),
+    "publisher_performance": (jobs.publisher_performance, reports_sql.PUBLISHER_PERFORMANCE_SQL),
 }
 
 ORDERED = {"price_vs_feedback", "release_year_overview"}
