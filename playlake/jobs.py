@@ -44,48 +44,59 @@ def _stored_mart(lake: Lake, table: str, df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ cleaning
 
 def clean_games_list(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed catalogue: parsed genre lists and release dates; rows without id, title or a readable genre list are dropped."""
     return _clean(spark, raw_dir, "games_list")
 
 
 def clean_players(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Players that have both an id and a country, copied unchanged."""
     return _clean(spark, raw_dir, "players")
 
 
 def clean_game_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each game's newest valid US-dollar price from the price history."""
     return _clean(spark, raw_dir, "game_prices")
 
 
 def clean_purchased_games(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Player libraries parsed into arrays of game-id text."""
     return _clean(spark, raw_dir, "purchased_games")
 
 
 def clean_reviews_s(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Short reviews with 64-bit ids, 32-bit votes and a posting date."""
     return _clean(spark, raw_dir, "reviews_s")
 
 
 def clean_reviews_m(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Scraped title-keyed reviews without vote outliers or unknown recommendation labels."""
     return _clean(spark, raw_dir, "reviews_m")
 
 
 def clean_games_description(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store pages with parsed tags and display dates and the boilerplate heading removed."""
     return _clean(spark, raw_dir, "games_description")
 
 
 def clean_reviews_l(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The large review export typed: UTC posting date, strict flags, votes capped at 1000, playtime in minutes."""
     return _clean(spark, raw_dir, "reviews_l")
 
 
 # ------------------------------------------------------------------ checks on raw feeds
 
 def gameid_duplicate_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Uniqueness check of catalogue game ids: repeated ids, and whether the check passes."""
     return quality.gameid_duplicate_check(_raw(spark, raw_dir, "games_list"))
 
 
 def raw_key_duplicate_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The uniqueness check over the natural key of every raw feed."""
     return quality.raw_key_duplicate_report(read_raw_tables(configure(spark), raw_dir))
 
 
 def cleaning_reject_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per raw feed: rows received, kept by cleaning, and dropped."""
     return quality.cleaning_reject_counts(read_raw_tables(configure(spark), raw_dir))
 
 
@@ -99,31 +110,37 @@ def reviews_l_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def review_shard_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load shard (CRC-32 of the creation-time text, modulo 4) of every raw large-feed row."""
     return _raw(spark, raw_dir, "reviews_l").select("row_id", silver.reviews_l_shard().alias("shard"))
 
 
 def duplicate_review_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Large-feed reviews delivered under several row numbers, and whether the copies are identical."""
     return reports.duplicate_review_deliveries(_raw(spark, raw_dir, "reviews_l"))
 
 
 def game_price_history_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game: valid price observations, their range and dates, and the newest price."""
     return reports.game_price_history_stats(_raw(spark, raw_dir, "game_prices"))
 
 
 # ------------------------------------------------------------------ layer loads
 
 def snapshot_bronze(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snapshots the raw feeds into bronze tables (replacing any earlier snapshot); returns their row counts."""
     lake = new_lake(spark, "bronze")
     return pipeline.snapshot_bronze(lake, read_raw_tables(spark, raw_dir))
 
 
 def build_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snapshots bronze, then fills the eight silver tables with the cleaning jobs; returns their row counts."""
     lake = new_lake(spark, "silver")
     pipeline.snapshot_bronze(lake, read_raw_tables(spark, raw_dir))
     return pipeline.build_silver(lake)
 
 
 def build_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Builds bronze and silver, then the four gold marts; returns the marts' row counts."""
     lake = new_lake(spark, "gold")
     pipeline.snapshot_bronze(lake, read_raw_tables(spark, raw_dir))
     pipeline.build_silver(lake)
@@ -131,11 +148,13 @@ def build_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def full_refresh_rerun(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs the bronze-silver-gold chain twice in replace mode; returns each table's rows after each run."""
     lake = new_lake(spark, "refresh")
     return pipeline.full_refresh_rerun(lake, read_raw_tables(spark, raw_dir))
 
 
 def silver_append_rerun(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loads silver twice in append mode; returns each table's rows after each load."""
     lake = new_lake(spark, "append")
     pipeline.snapshot_bronze(lake, read_raw_tables(spark, raw_dir))
     return pipeline.silver_append_rerun(lake)
@@ -165,12 +184,14 @@ def market_games_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def player_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Builds the player engagement mart, stores it in gold and returns the stored rows."""
     lake = new_lake(spark, "engagement")
     mart = gold.player_engagement(_clean(spark, raw_dir, "players"), _clean(spark, raw_dir, "reviews_l"))
     return _stored_mart(lake, "dm_player_engagement", mart)
 
 
 def genre_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Builds the genre performance mart, stores it in gold and returns the stored rows."""
     lake = new_lake(spark, "genres")
     mart = gold.genre_performance(
         _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "games_description"),
@@ -189,6 +210,7 @@ def price_vs_feedback(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def market_games_overview_corrected(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The games overview with titles matched across whitespace runs and scraped hours kept as hours."""
     return gold.market_games_overview_corrected(
         _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "game_prices"),
         _clean(spark, raw_dir, "reviews_l"), _clean(spark, raw_dir, "reviews_m"),
@@ -196,6 +218,7 @@ def market_games_overview_corrected(spark: SparkSession, raw_dir: str) -> DataFr
 
 
 def unified_game_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Both review feeds resolved to catalogue game ids, one row per review and matched catalogue row."""
     return gold.unified_game_reviews(
         _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "reviews_l"),
         _clean(spark, raw_dir, "reviews_m"),
@@ -203,6 +226,7 @@ def unified_game_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def game_review_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game: review count, positives and hours merged from both feeds, as the genre mart counts them."""
     return gold.game_review_totals(
         _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "games_description"),
         _clean(spark, raw_dir, "game_prices"), _clean(spark, raw_dir, "reviews_l"),
@@ -221,6 +245,7 @@ def mart_invariant_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def country_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The player engagement mart rolled up to countries with a review-weighted rate."""
     engagement = gold.player_engagement(_clean(spark, raw_dir, "players"), _clean(spark, raw_dir, "reviews_l"))
     return reports.country_engagement(engagement)
 
@@ -228,14 +253,17 @@ def country_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 def game_distinct_players_exact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game: exact distinct reviewing players and review rows."""
     return reports.game_distinct_players_exact(_clean(spark, raw_dir, "reviews_l"))
 
 
 def game_distinct_players_sketch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game: a mergeable HyperLogLog sketch of reviewing players and its estimate."""
     return reports.game_player_sketches(_clean(spark, raw_dir, "reviews_l"))
 
 
 def genre_distinct_players_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per genre: approximate distinct reviewing players from merged per-game sketches."""
     return reports.genre_distinct_players_approx(
         _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "games_description"),
         _clean(spark, raw_dir, "game_prices"), _clean(spark, raw_dir, "reviews_l"),
@@ -243,28 +271,33 @@ def genre_distinct_players_approx(spark: SparkSession, raw_dir: str) -> DataFram
 
 
 def description_genre_override_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Catalogue games paired with matching store pages, flagging differing genre sets."""
     return reports.description_genre_override_report(
         _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "games_description")
     )
 
 
 def title_resolution_fanout(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per scraped-review title: catalogue rows matched under the strict and the whitespace-collapsing keys."""
     return reports.title_resolution_fanout(
         _clean(spark, raw_dir, "reviews_m"), _clean(spark, raw_dir, "games_list")
     )
 
 
 def shared_title_games(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Catalogue titles shared by several game ids."""
     return reports.shared_title_games(_clean(spark, raw_dir, "games_list"))
 
 
 def unmatched_review_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Scraped reviews whose title matches no catalogue game, per title key."""
     return reports.unmatched_review_titles(
         _clean(spark, raw_dir, "reviews_m"), _clean(spark, raw_dir, "games_list")
     )
 
 
 def orphan_reviews_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per review feed: cleaned reviews of games missing from the catalogue."""
     return reports.orphan_reviews_report(
         _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "reviews_l"),
         _clean(spark, raw_dir, "reviews_s"),
@@ -272,52 +305,64 @@ def orphan_reviews_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def player_country_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Players listed with several countries, and the country the engagement mart keeps."""
     return reports.player_country_conflicts(_clean(spark, raw_dir, "players"))
 
 
 def game_owner_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game id in libraries: owning players and library entries."""
     return reports.game_owner_counts(_clean(spark, raw_dir, "purchased_games"))
 
 
 def player_library_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per player: library rows, entries and distinct games owned."""
     return reports.player_library_summary(_clean(spark, raw_dir, "purchased_games"))
 
 
 def reviews_by_owners(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per reviewed game: reviews by owners of the game and both groups' recommendation rates."""
     return reports.reviews_by_owners(
         _clean(spark, raw_dir, "reviews_l"), _clean(spark, raw_dir, "purchased_games")
     )
 
 
 def short_review_game_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game of the short-review feed: reviews, reviewers, votes, first and last dates."""
     return reports.short_review_game_summary(_clean(spark, raw_dir, "reviews_s"))
 
 
 def review_language_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per review language: volume, share, recommendation rate and mean hours."""
     return reports.review_language_mix(_clean(spark, raw_dir, "reviews_l"))
 
 
 def review_flag_feedback(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rate, hours and games for free-copy, early-access and ordinary reviews."""
     return reports.review_flag_feedback(_clean(spark, raw_dir, "reviews_l"))
 
 
 def hot_game_review_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game: review count, share of all reviews and dense rank by count."""
     return reports.hot_game_review_share(_clean(spark, raw_dir, "reviews_l"))
 
 
 def release_year_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The games overview rolled up by release year."""
     return reports.release_year_overview(_overview(spark, raw_dir))
 
 
 def developer_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per developer parsed from the raw catalogue: reviewed games, reviews, rate and mean hours."""
     return reports.developer_performance(_raw(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "reviews_l"))
 
 
 def publisher_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per publisher parsed from the raw catalogue: reviewed games, reviews, rate and mean hours."""
     return reports.publisher_performance(_raw(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "reviews_l"))
 
 
 def player_library_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per player: owned games, priced games and the summed newest price of the library."""
     return reports.player_library_value(
         _clean(spark, raw_dir, "purchased_games"), _clean(spark, raw_dir, "game_prices")
     )
