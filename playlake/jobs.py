@@ -44,7 +44,10 @@ def _stored_mart(lake: Lake, table: str, df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ cleaning
 
 def clean_games_list(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Typed catalogue: parsed genre lists and release dates; rows without id, title or a readable genre list are dropped."""
+    """Typed catalogue with parsed genre lists and release dates.
+
+    Rows without an id, a title or a readable genre list are dropped.
+    """
     return _clean(spark, raw_dir, "games_list")
 
 
