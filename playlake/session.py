@@ -8,12 +8,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the cleaning and mart semantics depend on: UTC calendar dates,
-# ANSI arithmetic and store assignment, adaptive execution for skew and joins.
-JOB_CONFIG = {
+# Settings results depend on: UTC calendar dates, ANSI arithmetic (overflow
+# raises instead of wrapping) and ANSI store assignment (a value that does not
+# fit its column fails the write).
+SEMANTIC_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.storeAssignmentPolicy": "ANSI",
+}
+# Execution settings the plans are designed for; applied only where the
+# session has not chosen a value, so a deployment's own tuning wins.
+PERFORMANCE_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,9 +27,12 @@ JOB_CONFIG = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the job settings to an existing session and return it."""
-    for key, value in JOB_CONFIG.items():
+    """Apply the settings the jobs rely on to an existing session and return it."""
+    for key, value in SEMANTIC_CONFIG.items():
         spark.conf.set(key, value)
+    for key, value in PERFORMANCE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -123,3 +123,15 @@ def test_build_silver_fails_on_a_strict_cast_error(spark):
     pipeline.snapshot_bronze(lake, landing)
     with pytest.raises(PySparkException):
         pipeline.build_silver(lake)
+
+
+def test_configure_keeps_a_sessions_own_tuning(spark):
+    from playlake.session import configure
+
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        configure(spark)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "false"
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
