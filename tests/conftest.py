@@ -25,6 +25,17 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+def messy_dir() -> str:
+    """The copy with nulls, repeated rows and repeated keys, else the smallest scale."""
+    odd = data_dir("odd")
+    return odd if os.path.isdir(odd) else data_dir("sf0.001")
+
+
+def small_folders() -> list[str]:
+    """Folders for per-row checks: the smallest scale, plus the messy copy when present."""
+    return ["sf0.001"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

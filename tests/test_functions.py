@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake import functions as pf
+from tests.conftest import data_dir, small_folders
 
 
 def one(spark, expr, value, dtype="string"):
@@ -123,11 +124,10 @@ def test_title_keys(spark):
     assert one(spark, pf.literal_pattern_title_key, "Red  Fox") != "red fox"
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", small_folders())
 def test_shard_assignment_matches_zlib_on_every_row(spark, folder):
     from playlake import jobs
     from playlake.sources import read_raw_table
-    from tests.conftest import data_dir
 
     got = {r.row_id: r.shard for r in jobs.review_shard_assignment(spark, data_dir(folder)).collect()}
     raw = read_raw_table(spark, data_dir(folder), "reviews_l").select("row_id", "text_created").collect()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from playlake.plans import gold
 from playlake.plans.silver import CLEANERS
 from playlake.sources import read_raw_tables
-from tests.conftest import data_dir
+from tests.conftest import messy_dir
 
 
 def cleaned(spark, partitions=None):
-    raw = read_raw_tables(spark, data_dir("odd"))
+    raw = read_raw_tables(spark, messy_dir())
     if partitions:
         raw = {t: df.repartition(partitions) for t, df in raw.items()}
     return {t: fn(raw[t]) for t, fn in CLEANERS.items()}

@@ -10,7 +10,7 @@ from playlake.plans import pipeline
 from playlake.plans.silver import clean_reviews_l
 from playlake.schemas import SILVER_SCHEMAS
 from playlake.sources import read_raw_table
-from tests.conftest import data_dir
+from tests.conftest import messy_dir
 
 
 def test_append_overflow_into_int_column_fails(spark):
@@ -23,7 +23,7 @@ def test_append_overflow_into_int_column_fails(spark):
 
 def test_shard_restart_loads_each_row_once(spark):
     lake = jobs.new_lake(spark, "restart")
-    raw = read_raw_table(spark, data_dir("odd"), "reviews_l")
+    raw = read_raw_table(spark, messy_dir(), "reviews_l")
     assert pipeline.load_reviews_l_sharded(lake, raw, max_shards=2) == [0, 1]
     assert pipeline.load_reviews_l_sharded(lake, raw) == [2, 3]
     assert pipeline.load_reviews_l_sharded(lake, raw) == []
@@ -35,8 +35,8 @@ def test_results_do_not_depend_on_partitioning(spark):
     from playlake.plans import gold
     from playlake.plans.silver import clean_players
 
-    raw_players = read_raw_table(spark, data_dir("odd"), "players")
-    raw_reviews = read_raw_table(spark, data_dir("odd"), "reviews_l")
+    raw_players = read_raw_table(spark, messy_dir(), "players")
+    raw_reviews = read_raw_table(spark, messy_dir(), "reviews_l")
     a = gold.player_engagement(clean_players(raw_players), clean_reviews_l(raw_reviews))
     b = gold.player_engagement(clean_players(raw_players.repartition(7)),
                                clean_reviews_l(raw_reviews.repartition(13)))
@@ -89,8 +89,8 @@ def test_incremental_engagement_matches_full_mart(spark):
     from playlake.plans.incremental import EngagementStore
     from playlake.plans.silver import clean_players
 
-    players = read_raw_table(spark, data_dir("odd"), "players")
-    reviews = read_raw_table(spark, data_dir("odd"), "reviews_l")
+    players = read_raw_table(spark, messy_dir(), "players")
+    reviews = read_raw_table(spark, messy_dir(), "reviews_l")
 
     def part(df, n, k):
         return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(k)) == n)

@@ -8,13 +8,11 @@ tables with nulls, repeated rows and repeated keys.
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from playlake import jobs
 from playlake.plans import gold_sql, pipeline_sql, reports_sql, silver_sql
-from tests.conftest import assert_same_bag, data_dir, duck, duck_rows, spark_rows
+from tests.conftest import assert_same_bag, data_dir, duck, duck_rows, small_folders, spark_rows
 
 CASES = {
     "clean_games_list": (jobs.clean_games_list, silver_sql.CLEAN_GAMES_LIST_SQL),
@@ -76,14 +74,7 @@ ORDERED = {"price_vs_feedback", "release_year_overview"}
 CHAIN = {"full_refresh_rerun", "silver_append_rerun", "build_gold", "mart_invariant_checks"}
 
 
-def _folders():
-    out = ["sf0.001"]
-    if os.path.isdir(data_dir("odd")):
-        out.append("odd")
-    return out
-
-
-@pytest.mark.parametrize("folder", _folders())
+@pytest.mark.parametrize("folder", small_folders())
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, folder):
     if name in CHAIN and folder != "sf0.001":

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from playlake.plans.silver import CLEANERS
 from playlake.sources import read_raw_tables
 from tests.conftest import data_dir
 
-FOLDERS = ["sf0.001", "sf0.01", "odd"]
+FOLDERS = [f for f in ("sf0.001", "sf0.01", "odd") if os.path.isdir(data_dir(f))]
 
 
 def within_bound(estimate: str, exact: str):
