@@ -104,12 +104,15 @@ def cleaning_reject_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def reviews_l_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Writes the quarantined raw rows to their own table and returns it."""
+    """Raw large-feed rows that cleaning drops, with the first rule each breaks.
+
+    The rows are stored as the lake table ``silver.reviews_l_quarantine`` and
+    returned from it.
+    """
     lake = new_lake(spark, "quarantine")
     rows = quality.reviews_l_quarantine(_raw(spark, raw_dir, "reviews_l"))
-    path = f"{lake.root}/quarantine/reviews_l"
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    lake.replace(rows, "silver", "reviews_l_quarantine", quality.QUARANTINE_SCHEMA)
+    return lake.read("silver", "reviews_l_quarantine")
 
 
 def review_shard_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -6,12 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlake.functions import epoch_seconds, vote_within_cap
 from playlake.operators import duplicate_key_count, union_all
 from playlake.plans.silver import CLEANERS, REVIEWS_L_REQUIRED, ROW_FILTERS, VOTE_CAP, price_candidate
 
 GAMEID_CHECK = "duplicate_count(gameid) = 0"
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("row_id", T.StringType(), True, {"comment": "Row number of the raw export"}),
+    T.StructField("review_id", T.StringType(), True, {"comment": "Review id of the raw row"}),
+    T.StructField("reason", T.StringType(), True,
+                  {"comment": "First broken rule: missing_required, bad_text_created or vote_over_cap"}),
+])
 
 # Natural key of every raw feed, in report order.
 RAW_KEYS: list[tuple[str, list[str]]] = [
