@@ -30,6 +30,7 @@ from playlake.sources.landing import LANDING, create_landing_tables, load_raw_fe
 
 
 def job_names() -> list[str]:
+    """Names of the jobs that take (spark, raw_dir)."""
     return sorted(
         name for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
@@ -38,6 +39,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job or the chain."""
     parser = argparse.ArgumentParser(prog="playlake")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("job", help="run one job over a folder of raw feeds")

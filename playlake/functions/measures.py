@@ -16,6 +16,7 @@ def hash_shard(c: Column, n: int) -> Column:
 
 
 def minutes_to_hours(c: Column) -> Column:
+    """Playtime minutes as hours."""
     return c / F.lit(60.0)
 
 

@@ -59,6 +59,7 @@ def display_date(c: Column) -> Column:
 
 
 def is_whole_number(c: Column, allow_plus: bool = True) -> Column:
+    """True for digits with an optional sign (a leading plus only when ``allow_plus``)."""
     return c.rlike(_SIGNED_WHOLE if allow_plus else _MINUS_WHOLE)
 
 

@@ -272,6 +272,7 @@ def game_review_totals(
     games: DataFrame, descriptions: DataFrame, prices: DataFrame,
     reviews_l: DataFrame, reviews_m: DataFrame,
 ) -> DataFrame:
+    """Per game id: merged review count, positives and hours, as the genre mart counts them."""
     return game_review_totals_from_rows(
         genre_game_rows(games, descriptions, prices), reviews_l, reviews_m
     )

@@ -51,6 +51,7 @@ def clean_games_list(raw: DataFrame) -> DataFrame:
 
 
 def players_keep() -> Column:
+    """Player rows kept: id and country present."""
     return all_not_null("playerid", "country")
 
 
@@ -91,6 +92,7 @@ def clean_game_prices(raw: DataFrame) -> DataFrame:
 
 
 def purchased_games_keep() -> Column:
+    """Library rows kept: player id and library present."""
     return all_not_null("playerid", "library")
 
 
@@ -102,6 +104,7 @@ def clean_purchased_games(raw: DataFrame) -> DataFrame:
 
 
 def reviews_s_keep() -> Column:
+    """Short reviews kept: ids, text and votes present, and a valid posting date."""
     return all_not_null("playerid", "gameid", "review", "helpful", "funny", iso_date(F.col("posted")))
 
 
@@ -128,6 +131,7 @@ def _recommendation() -> Column:
 
 
 def reviews_m_keep() -> Column:
+    """Scraped reviews kept: values present, votes within the cap, a known label."""
     return (
         all_not_null("hours_played", "helpful", "funny", "game_name", _recommendation())
         & vote_within_cap(F.col("helpful"), VOTE_CAP, allow_plus=False)
@@ -154,6 +158,7 @@ def clean_reviews_m(raw: DataFrame) -> DataFrame:
 
 
 def games_description_keep() -> Column:
+    """Store pages kept: texts present, readable tags and a valid display date."""
     return all_not_null(
         "name", "short_description", "long_description", "genres", "overall_player_rating",
         mixed_quoted_list(F.col("genres")), display_date(F.col("release_date")),

@@ -19,6 +19,7 @@ _NEVER_NULL_TEXT = "\u0001"
 
 
 def table_path(folder: str, table: str) -> str:
+    """Location of a raw feed stored as Parquet in ``folder``."""
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
@@ -31,6 +32,7 @@ def read_raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_raw_tables(
     spark: SparkSession, folder: str, tables: Iterable[str] = RAW_TABLES
 ) -> dict[str, DataFrame]:
+    """Every raw feed of ``folder`` by table name."""
     return {t: read_raw_table(spark, folder, t) for t in tables}
 
 

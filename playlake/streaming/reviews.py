@@ -110,6 +110,7 @@ def start_game_review_counts(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the running per-game review counts over the feed folder."""
     cleaned = clean_reviews_l(raw_reviews_stream(spark, feed_dir, max_files_per_trigger))
     return _start_changes(game_review_counts(cleaned), out_dir, checkpoint, available_now)
 
@@ -131,6 +132,7 @@ def start_daily_review_volume(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the per-day review counts over the feed folder."""
     cleaned = clean_reviews_l(raw_reviews_stream(spark, feed_dir, max_files_per_trigger))
     return _start_changes(daily_review_volume(cleaned), out_dir, checkpoint, available_now)
 
@@ -157,6 +159,7 @@ def start_watermarked_daily_volume(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str, lateness: str = "7 days",
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the daily counts that finalise days behind a lateness limit."""
     use_rocksdb_state(spark)
     cleaned = clean_reviews_l(raw_reviews_stream(spark, feed_dir, max_files_per_trigger))
     writer = (watermarked_daily_volume(cleaned, lateness).writeStream.format("parquet")
@@ -174,9 +177,11 @@ def start_game_player_sketches(
     spark: SparkSession, feed_dir: str, out_dir: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the per-game distinct-player sketches over the feed folder."""
     cleaned = clean_reviews_l(raw_reviews_stream(spark, feed_dir, max_files_per_trigger))
     return _start_changes(game_player_sketches(cleaned), out_dir, checkpoint, available_now)
 
 
 def sketch_estimates(sketches: DataFrame) -> DataFrame:
+    """Per game: the distinct-player estimate of its stored sketch."""
     return sketches.select("gameid", sketch_estimate("players_sketch").alias("players_estimate"))
