@@ -2,13 +2,20 @@
 
 Tables live in the session catalog with explicit locations under one root
 folder, so they can be shared by any job that knows the root. Writes go through
-the catalog: ``replace`` overwrites a table in full, ``append`` inserts by column
-position into the table's fixed schema (ANSI store assignment, so a value that
-does not fit its column fails the write).
+the catalog and bind by column position into the table's fixed schema (ANSI
+store assignment, so a value that does not fit its column fails the write).
+
+``replace`` writes the new contents into a fresh version folder beside the
+current one and then points the table at it, a single catalog update: readers
+see the old rows or the new rows, never a partly written table, and a write
+that fails leaves the table as it was. ``append`` adds files to the current
+version. Replaced versions stay on storage until routine cleanup removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,8 +40,12 @@ class Lake:
         return f"{self.prefix}{layer}"
 
     def location(self, layer: str, table: str) -> str:
+        """Folder holding the table's versions."""
         return f"{self.root}/{layer}/{table}"
 
+    def _new_version(self, layer: str, table: str) -> str:
+        return f"{self.location(layer, table)}/v-{uuid.uuid4().hex}"
+
     def name(self, layer: str, table: str) -> str:
         return f"`{self.namespace(layer)}`.`{table}`"
 
@@ -50,7 +61,7 @@ class Lake:
         name = self.name(layer, table)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet "
-            f"LOCATION '{self.location(layer, table)}'"
+            f"LOCATION '{self.location(layer, table)}/v-initial'"
         )
         return name
 
@@ -79,7 +90,16 @@ class Lake:
         if drop_first:
             self.drop(layer, table)
         name = self.ensure_table(layer, table, schema)
-        df.write.insertInto(name, overwrite=True)
+        version = self._new_version(layer, table)
+        staging = f"`{self.namespace(layer)}`.`_staging_{table}_{version.rsplit('-', 1)[1]}`"
+        self.spark.sql(f"CREATE TABLE {staging} ({ddl(schema)}) USING parquet LOCATION '{version}'")
+        try:
+            df.write.insertInto(staging, overwrite=True)
+        finally:
+            # The staging table is external: dropping it keeps the written files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
 
     def append(self, df: DataFrame, layer: str, table: str, schema: T.StructType) -> None:
         """Append ``df``'s rows by position; nothing is deduplicated."""

@@ -135,3 +135,18 @@ def test_configure_keeps_a_sessions_own_tuning(spark):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def test_failed_replace_keeps_previous_rows(spark):
+    from playlake.plans.silver import clean_reviews_s
+    from tests.helpers import raw
+
+    lake = jobs.new_lake(spark, "atomic")
+    schema = SILVER_SCHEMAS["reviews_s"]
+    row = {"reviewid": "1", "playerid": "7", "gameid": "9", "review": "x", "funny": "0", "posted": "2020-01-02"}
+    lake.replace(clean_reviews_s(raw(spark, "reviews_s", [dict(row, helpful="3")])), "silver", "reviews_s", schema)
+    # A made-up kept row whose vote text is unreadable makes the second write fail mid-job.
+    failing = clean_reviews_s(raw(spark, "reviews_s", [dict(row, helpful="many")]))
+    with pytest.raises(PySparkException):
+        lake.replace(failing, "silver", "reviews_s", schema)
+    assert [r.helpful for r in lake.read("silver", "reviews_s").collect()] == [3]
