@@ -1,13 +1,13 @@
 """Landing of raw CSV feeds into all-text landing tables.
 
-A feed is validated before its table is touched: it is parsed in full and
-staged as Parquet first, so a malformed file (for example a row with too few
-fields) fails its load and leaves the landing table's previous contents intact.
+A feed is parsed in full while the new version of its landing table is
+written, and the table switches to that version only when the write succeeds,
+so a malformed file (for example a row with too few fields) fails its load and
+leaves the landing table's previous contents intact.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -32,12 +32,14 @@ class FeedLoadError(RuntimeError):
 
 
 def load_feed(lake: Lake, table: str, path: str) -> None:
-    """Replace one landing table with the rows of a headed CSV feed."""
+    """Replace one landing table with the rows of a headed CSV feed.
+
+    The feed is parsed while the new table version is written; a malformed
+    row fails that write, and the table keeps its previous version.
+    """
     if not lake.exists(LANDING, table):
         raise FeedLoadError(f"landing table {table} does not exist")
-    staged = f"{lake.root}/_staging/{LANDING}/{table}-{uuid.uuid4().hex[:12]}"
-    read_raw_csv(lake.spark, path, table).write.mode("overwrite").parquet(staged)
-    lake.replace(lake.spark.read.parquet(staged), LANDING, table, raw_schema(table))
+    lake.replace(read_raw_csv(lake.spark, path, table), LANDING, table, raw_schema(table))
 
 
 def load_raw_feeds(lake: Lake, feeds: Mapping[str, str]) -> DataFrame:
