@@ -52,6 +52,13 @@ EXPECTED = {
                           "total_hours_played double, recommendation_rate double",
     "hot_game_review_share": "gameid string, reviews_cnt bigint, share double, review_rank int",
     "unified_game_reviews": "source string, gameid string, recommended boolean, hours_played double",
+    "release_year_overview": "release_year int, games_cnt bigint, reviews_total_cnt bigint, "
+                             "recommendation_rate double, avg_price double",
+    "developer_performance": "developer string, games_cnt bigint, reviews_cnt bigint, "
+                             "recommendation_rate double, avg_hours_played double",
+    "publisher_performance": "publisher string, games_cnt bigint, reviews_cnt bigint, "
+                             "recommendation_rate double, avg_hours_played double",
+    "player_library_value": "playerid string, owned_games bigint, priced_games bigint, library_value_usd double",
     "market_games_overview_corrected": ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in GOLD_SCHEMAS["dm_market_games_overview"].fields),
 }
