@@ -9,7 +9,10 @@ store assignment, so a value that does not fit its column fails the write).
 current one and then points the table at it, a single catalog update: readers
 see the old rows or the new rows, never a partly written table, and a write
 that fails leaves the table as it was. ``append`` adds files to the current
-version. Replaced versions stay on storage until routine cleanup removes them.
+version. ``write_slice`` replaces one named slice (a subfolder) of the current
+version, so a slice can be rewritten any number of times without doubling rows;
+tables read every subfolder of their version (``recursiveFileLookup``).
+Replaced versions stay on storage until routine cleanup removes them.
 """
 
 from __future__ import annotations
@@ -61,10 +64,34 @@ class Lake:
         name = self.name(layer, table)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') "
             f"LOCATION '{self.location(layer, table)}/v-initial'"
         )
         return name
 
+    def current_location(self, layer: str, table: str) -> str:
+        """Folder of the table's current version, from the catalog."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    def _write_into(self, df: DataFrame, layer: str, table: str, schema: T.StructType, folder: str) -> None:
+        """Write ``df`` by position into ``folder`` through a temporary external table."""
+        staging = f"`{self.namespace(layer)}`.`_staging_{table}_{uuid.uuid4().hex}`"
+        self.spark.sql(f"CREATE TABLE {staging} ({ddl(schema)}) USING parquet LOCATION '{folder}'")
+        try:
+            df.write.insertInto(staging, overwrite=True)
+        finally:
+            # The staging table is external: dropping it keeps the written files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+
+    def write_slice(self, df: DataFrame, layer: str, table: str, schema: T.StructType, slice_name: str) -> str:
+        """Replace one named slice of the table's current version; returns the version folder."""
+        name = self.ensure_table(layer, table, schema)
+        version = self.current_location(layer, table)
+        self._write_into(df, layer, table, schema, f"{version.rstrip('/')}/{slice_name}")
+        self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
+        return version
+
     def comment_columns(self, layer: str, table: str, comments: dict[str, str]) -> None:
         """Store or change column comments of an existing table."""
         name = self.name(layer, table)
@@ -91,13 +118,7 @@ class Lake:
             self.drop(layer, table)
         name = self.ensure_table(layer, table, schema)
         version = self._new_version(layer, table)
-        staging = f"`{self.namespace(layer)}`.`_staging_{table}_{version.rsplit('-', 1)[1]}`"
-        self.spark.sql(f"CREATE TABLE {staging} ({ddl(schema)}) USING parquet LOCATION '{version}'")
-        try:
-            df.write.insertInto(staging, overwrite=True)
-        finally:
-            # The staging table is external: dropping it keeps the written files.
-            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        self._write_into(df, layer, table, schema, version)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
 

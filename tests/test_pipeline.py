@@ -150,3 +150,31 @@ def test_failed_replace_keeps_previous_rows(spark):
     with pytest.raises(PySparkException):
         lake.replace(failing, "silver", "reviews_s", schema)
     assert [r.helpful for r in lake.read("silver", "reviews_s").collect()] == [3]
+
+
+def test_shard_written_but_not_recorded_is_not_doubled(spark):
+    from pyspark.sql import functions as F
+
+    from playlake.plans.silver import reviews_l_shard
+
+    lake = jobs.new_lake(spark, "crash")
+    raw = read_raw_table(spark, messy_dir(), "reviews_l")
+    schema = SILVER_SCHEMAS["reviews_l"]
+    lake.ensure_table("silver", "reviews_l", schema)
+    # The load stopped after writing shard 0 and before recording it in the ledger.
+    lake.write_slice(clean_reviews_l(raw.where(reviews_l_shard() == F.lit(0))), "silver", "reviews_l", schema,
+                     "shard-0-of-4")
+    assert pipeline.load_reviews_l_sharded(lake, raw) == [0, 1, 2, 3]
+    stored, expected = lake.read("silver", "reviews_l"), clean_reviews_l(raw)
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_replace_starts_a_fresh_shard_ledger(spark):
+    lake = jobs.new_lake(spark, "reshard")
+    raw = read_raw_table(spark, messy_dir(), "reviews_l")
+    schema = SILVER_SCHEMAS["reviews_l"]
+    assert pipeline.load_reviews_l_sharded(lake, raw) == [0, 1, 2, 3]
+    lake.replace(spark.createDataFrame([], schema), "silver", "reviews_l", schema)
+    assert pipeline.load_reviews_l_sharded(lake, raw, max_shards=1) == [0]
+    assert lake.read("silver", "reviews_l").count() == clean_reviews_l(
+        raw.where(pipeline.reviews_l_shard() == 0)).count()
