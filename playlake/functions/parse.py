@@ -131,16 +131,18 @@ def id_list(text: Column) -> Column:
     """A JSON array of 32-bit integers, as their decimal text; NULL if it is not one.
 
     Elements must be JSON integer literals (no fraction, exponent, quotes or
-    leading zeros); the text is checked against that grammar, split on commas
-    and each element cast with a range check, which is much cheaper than a
-    general JSON parse for lists thousands of elements long.
+    leading zeros). The text is checked against that grammar, split on commas
+    and cast as a whole array; an element beyond 32 bits casts to NULL, which
+    the joined text reveals. All of it runs in generated code, much cheaper
+    than a general JSON parse for lists thousands of elements long.
     """
     stripped = F.regexp_replace(text, r"[\[\] \t\n\r]", "")
-    parts = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ","))
-    ints = F.transform(parts, lambda x: x.try_cast("int"))
+    ints = F.split(stripped, ",").try_cast("array<int>")
+    texts = ints.cast("array<string>")
+    in_range = ~F.array_join(texts, ",", "N").contains("N")
     return F.when(
-        text.rlike(_INT_ARRAY) & F.forall(ints, lambda x: x.isNotNull()),
-        F.transform(ints, lambda x: x.cast("string")),
+        text.rlike(_INT_ARRAY),
+        F.when(stripped == "", F.array().cast("array<string>")).when(in_range, texts),
     )
 
 
