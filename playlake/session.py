@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,42 +34,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    master = spark.conf.get("spark.master", "") or ""
-    return master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The folder for intermediate tables, shared by all machines.
 
-    Reads the setting from the session. Only a local session without the setting
-    gets a private folder, which is then registered as its checkpoint directory;
-    a cluster session without it is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    That is the folder the session names in ``spark.checkpoint.dir``. A session
+    without it uses a folder inside its warehouse, which is shared as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions expose no SparkContext
-            root = None
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="playlake-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/work"
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/playlake/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, uniquely named folder under the shared root; Spark creates it on the first write."""
+    return f"{checkpoint_root(spark)}/playlake/{label}-{uuid.uuid4().hex[:12]}"
