@@ -14,14 +14,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     This cuts the lineage: when an executor is lost, later steps reread the
     table instead of repeating the work that made it.
     """
     path = f"{new_work_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
