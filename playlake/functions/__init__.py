@@ -30,10 +30,12 @@ from playlake.functions.parse import (
     json_list,
     label_to_boolean,
     mixed_quoted_list,
+    number,
     quoted_list,
     strict,
     strip_boilerplate,
     vote_within_cap,
+    whole_number,
 )
 
 __all__ = [
@@ -41,6 +43,6 @@ __all__ = [
     "trim_whitespace", "PRICE_BANDS", "hash_shard", "minutes_to_hours", "price_band",
     "safe_ratio", "display_date", "epoch_seconds", "epoch_to_date",
     "flag", "grouped_number", "id_list", "iso_date", "is_whole_number", "json_list",
-    "label_to_boolean", "mixed_quoted_list", "quoted_list", "strict", "strip_boilerplate",
-    "vote_within_cap",
+    "label_to_boolean", "mixed_quoted_list", "number", "quoted_list", "strict", "strip_boilerplate",
+    "vote_within_cap", "whole_number",
 ]

@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 
 from playlake.functions.keys import trim_whitespace
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_DISPLAY_DATE = r"^[0-9]{1,2} [A-Za-z]{3}, [0-9]{4}$"
-_SIGNED_WHOLE = r"^[+-]?[0-9]+$"
-_MINUS_WHOLE = r"^-?[0-9]+$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_DISPLAY_DATE = r"^[0-9]{1,2} [A-Za-z]{3}, [0-9]{4}\z"
+_SIGNED_WHOLE = r"^[+-]?[0-9]+\z"
+_MINUS_WHOLE = r"^-?[0-9]+\z"
+# A plain decimal number: casts would also take "5d", "NaN", "0x1p3" and padding.
+_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _JSON_WS = r"[ \t\n\r]*+"
 _JSON_INT = r"-?+(?:0|[1-9][0-9]*+)"
 # A JSON array of integer literals, surrounding whitespace allowed. Possessive
 # quantifiers keep the match linear and free of deep backtracking.
-_INT_ARRAY = rf"^{_JSON_WS}\[{_JSON_WS}(?:{_JSON_INT}(?:{_JSON_WS},{_JSON_WS}{_JSON_INT})*+)?+{_JSON_WS}\]{_JSON_WS}$"
+_INT_ARRAY = rf"^{_JSON_WS}\[{_JSON_WS}(?:{_JSON_INT}(?:{_JSON_WS},{_JSON_WS}{_JSON_INT})*+)?+{_JSON_WS}\]{_JSON_WS}\z"
 # One flat JSON array: no nesting, no objects, nothing after the closing bracket;
 # brackets inside strings are allowed. Possessive quantifiers keep long lists
 # (thousands of elements) linear.
-_FLAT_ARRAY = r'^\[(?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+")*+\]$'
+_FLAT_ARRAY = r'^\[(?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+")*+\]\z'
 # Standard JSON only: Spark's reader would otherwise accept single-quoted strings.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -63,9 +65,19 @@ def is_whole_number(c: Column, allow_plus: bool = True) -> Column:
     return c.rlike(_SIGNED_WHOLE if allow_plus else _MINUS_WHOLE)
 
 
+def whole_number(c: Column, dtype: str) -> Column:
+    """Whole-number text as the integer type ``dtype``; NULL for other text or beyond its range."""
+    return F.when(is_whole_number(c), c.try_cast(dtype))
+
+
+def number(c: Column) -> Column:
+    """Decimal-number text as a double; NULL for any other text."""
+    return F.when(c.rlike(_DECIMAL), c.try_cast("double"))
+
+
 def epoch_seconds(c: Column) -> Column:
     """Whole-number text within 64 bits as a long; NULL otherwise."""
-    return F.when(is_whole_number(c), c.try_cast("bigint"))
+    return whole_number(c, "bigint")
 
 
 def epoch_to_date(seconds: Column) -> Column:
@@ -80,14 +92,15 @@ def epoch_to_date(seconds: Column) -> Column:
 def vote_within_cap(c: Column, cap: int = 1000, allow_plus: bool = True) -> Column:
     """True when the raw vote text is a whole number no greater than ``cap``.
 
-    The test is on the raw text, so a thousands comma fails it.
+    The test is on the raw text, so a thousands comma fails it, and so does a
+    number beyond 64 bits and a missing vote. The answer is never NULL.
     """
-    return is_whole_number(c, allow_plus) & (c.try_cast("bigint") <= F.lit(cap))
+    return is_whole_number(c, allow_plus) & F.coalesce(c.try_cast("bigint") <= F.lit(cap), F.lit(False))
 
 
 def grouped_number(c: Column) -> Column:
     """Text with every comma removed, read as a double; NULL if not a number."""
-    return F.translate(c, ",", "").try_cast("double")
+    return number(F.translate(c, ",", ""))
 
 
 def flag(c: Column) -> Column:

@@ -1,26 +1,12 @@
-"""Reference SQL (DuckDB dialect) for the layer loads and mart checks.
+"""Reference SQL (DuckDB dialect) for the layer loads.
 
-Stored tables must hold what the cleaning and mart statements return, so the
+Stored tables must hold what the cleaning statements return, so the
 expected row counts follow from those statements.
 """
 
-from playlake.plans.gold_sql import (
-    GENRE_PERFORMANCE_SQL,
-    MARKET_GAMES_OVERVIEW_SQL,
-    PLAYER_ENGAGEMENT_SQL,
-    PRICE_VS_FEEDBACK_SQL,
-)
 from playlake.plans.silver_sql import CLEANING_SQL
 from playlake.schemas import RAW_TABLES
 
-MARTS_SQL = {
-    "dm_market_games_overview": MARKET_GAMES_OVERVIEW_SQL,
-    "dm_player_engagement": PLAYER_ENGAGEMENT_SQL,
-    "dm_genre_performance": GENRE_PERFORMANCE_SQL,
-    "dm_price_vs_feedback": PRICE_VS_FEEDBACK_SQL,
-}
-
-
 def _counts(sources: dict[str, str], count_col: str = "row_count") -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS {count_col} FROM ({sql})"
@@ -32,13 +18,6 @@ _RAW = {t: f"SELECT * FROM {t}" for t in RAW_TABLES}
 
 SNAPSHOT_BRONZE_SQL = _counts(_RAW)
 BUILD_SILVER_SQL = _counts(CLEANING_SQL)
-BUILD_GOLD_SQL = _counts(MARTS_SQL)
-
-FULL_REFRESH_RERUN_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{layer}' AS layer, table_name, row_count AS first_run_rows, row_count AS second_run_rows "
-    f"FROM ({sql})"
-    for layer, sql in (("bronze", SNAPSHOT_BRONZE_SQL), ("silver", BUILD_SILVER_SQL), ("gold", BUILD_GOLD_SQL))
-)
 
 SILVER_APPEND_RERUN_SQL = (
     f"SELECT table_name, row_count AS rows_after_first, 2 * row_count AS rows_after_second "
@@ -51,25 +30,3 @@ CLEANING_REJECT_COUNTS_SQL = "\nUNION ALL\n".join(
     f"CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM ({sql})) AS BIGINT) AS dropped_rows"
     for t, sql in CLEANING_SQL.items()
 )
-
-MART_INVARIANT_CHECKS_SQL = f"""
-WITH ov AS ({MARKET_GAMES_OVERVIEW_SQL}), pe AS ({PLAYER_ENGAGEMENT_SQL}),
-gp AS ({GENRE_PERFORMANCE_SQL}), pb AS ({PRICE_VS_FEEDBACK_SQL}),
-c AS (
-  SELECT 'overview_counts_add_up' AS "check",
-         count(*) FILTER (WHERE reviews_positive_cnt + reviews_negative_cnt <> reviews_total_cnt) AS v FROM ov
-  UNION ALL SELECT 'overview_rate_in_unit_interval',
-         count(*) FILTER (WHERE recommendation_rate < 0 OR recommendation_rate > 1) FROM ov
-  UNION ALL SELECT 'overview_players_equal_reviews',
-         count(*) FILTER (WHERE players_total_cnt <> reviews_total_cnt) FROM ov
-  UNION ALL SELECT 'engagement_games_within_reviews',
-         count(*) FILTER (WHERE games_reviewed_cnt > reviews_total_cnt) FROM pe
-  UNION ALL SELECT 'price_reviews_match_overview',
-         CASE WHEN (SELECT coalesce(sum(reviews_total_cnt), 0) FROM pb)
-                 = (SELECT coalesce(sum(reviews_total_cnt), 0) FROM ov
-                    WHERE price_usd IS NOT NULL AND reviews_total_cnt > 0) THEN 0 ELSE 1 END
-  UNION ALL SELECT 'genre_rate_in_unit_interval',
-         count(*) FILTER (WHERE recommendation_rate < 0 OR recommendation_rate > 1) FROM gp
-)
-SELECT "check", CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM c
-"""

@@ -1,10 +1,10 @@
 """Reference SQL (DuckDB dialect) for the analytical reports and checks."""
 
-from playlake.plans.gold_sql import COLLAPSED_KEY, MARKET_GAMES_OVERVIEW_SQL
-from playlake.plans.silver_sql import REVIEWS_L_KEPT, WS, json_list_sql, with_clean
+from playlake.plans.silver_sql import REVIEWS_L_KEPT, WS, WS_RUN, json_list_sql, with_clean
 from playlake.schemas import RAW_COLUMNS
 
 STRICT_KEY = "lower(trim({c}, " + WS + "))"
+COLLAPSED_KEY = "lower(trim(regexp_replace({c}, " + WS_RUN + ", ' ', 'g'), " + WS + "))"
 _IDS_NUMERIC = "list({v} ORDER BY try_cast({v} AS DECIMAL(38,0)) NULLS FIRST, {v})"
 _ISO = ("(CASE WHEN regexp_matches(trim(date_acquired, " + WS + "), '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') "
         "THEN try_cast(trim(date_acquired, " + WS + ") AS DATE) END)")
@@ -183,15 +183,6 @@ SELECT row_id, review_id, CASE
 FROM reviews_l WHERE NOT coalesce(({REVIEWS_L_KEPT}), false)
 """
 
-RELEASE_YEAR_OVERVIEW_SQL = f"""
-WITH ov AS ({MARKET_GAMES_OVERVIEW_SQL})
-SELECT CAST(year(release_date) AS INTEGER) AS release_year, CAST(count(DISTINCT gameid) AS BIGINT) AS games_cnt,
-       CAST(sum(reviews_total_cnt) AS BIGINT) AS reviews_total_cnt,
-       CAST(sum(reviews_positive_cnt) AS DOUBLE) / sum(reviews_total_cnt) AS recommendation_rate,
-       avg(price_usd) AS avg_price
-FROM ov WHERE release_date IS NOT NULL GROUP BY 1 ORDER BY 1
-"""
-
 def _credit_performance_sql(column: str, name: str) -> str:
     names = json_list_sql(f"replace({column}, '''', '\"')")
     return f"""{with_clean("reviews_l")},

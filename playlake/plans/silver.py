@@ -23,10 +23,12 @@ from playlake.functions import (
     iso_date,
     label_to_boolean,
     mixed_quoted_list,
+    number,
     quoted_list,
     strict,
     strip_boilerplate,
     vote_within_cap,
+    whole_number,
 )
 from playlake.operators import all_not_null, latest_per_key
 
@@ -114,7 +116,7 @@ def clean_reviews_s(raw: DataFrame) -> DataFrame:
     keep = reviews_s_keep()
 
     def whole(name: str, dtype: str) -> Column:
-        return strict(F.col(name).try_cast(dtype), F.col(name), name, keep).alias(name)
+        return strict(whole_number(F.col(name), dtype), F.col(name), name, keep).alias(name)
 
     return raw.where(keep).select(
         whole("playerid", "bigint"),
@@ -145,7 +147,7 @@ def clean_reviews_m(raw: DataFrame) -> DataFrame:
     keep = reviews_m_keep()
 
     def vote(name: str) -> Column:
-        return strict(F.col(name).try_cast("int"), F.col(name), name, keep).alias(name)
+        return strict(whole_number(F.col(name), "int"), F.col(name), name, keep).alias(name)
 
     hours = strict(grouped_number(F.col("hours_played")), F.col("hours_played"), "hours", keep)
     return raw.where(keep).select(
@@ -203,7 +205,7 @@ def clean_reviews_l(raw: DataFrame) -> DataFrame:
         return strict(flag(F.col(name)), F.col(name), name, keep).alias(name)
 
     def vote(name: str, alias: str) -> Column:
-        return strict(F.col(name).try_cast("int"), F.col(name), name, keep).alias(alias)
+        return strict(whole_number(F.col(name), "int"), F.col(name), name, keep).alias(alias)
 
     playtime = F.col("author_playtime_at_review")
     return raw.where(keep).select(
@@ -218,7 +220,7 @@ def clean_reviews_l(raw: DataFrame) -> DataFrame:
         flag_col("received_for_free"),
         flag_col("written_during_early_access"),
         F.col("author_steamid").alias("playerid"),
-        strict(playtime.try_cast("double"), playtime, "playtime", keep).alias("hours_played"),
+        strict(number(playtime), playtime, "playtime", keep).alias("hours_played"),
     )
 
 

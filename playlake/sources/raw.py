@@ -6,6 +6,7 @@ Parquet tables (``<folder>/<table>.parquet``) or as headed CSV files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,6 @@ from pyspark.sql import functions as F
 
 from playlake.schemas import RAW_COLUMNS, RAW_TABLES, raw_schema
 
-# Marks "no value" in CSV options that need one. No real text contains it, so a
-# quoted empty field stays an empty string and only an unquoted empty field is NULL.
-_NEVER_NULL_TEXT = "\u0001"
-
 
 def table_path(folder: str, table: str) -> str:
     """Location of a raw feed stored as Parquet in ``folder``."""
@@ -43,6 +40,9 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     quoted newlines allowed. An unquoted empty field is NULL and ``""`` is an
     empty string. A row with too few or too many fields fails the read.
     """
+    # Spark wants a text that stands for NULL. A new random one for each read can't
+    # be a value of the feed, so only an unquoted empty field is NULL.
+    null_text = uuid.uuid4().hex
     return (
         spark.read.schema(raw_schema(table))
         .option("header", "true")
@@ -51,7 +51,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
-        .option("nullValue", _NEVER_NULL_TEXT)
+        .option("nullValue", null_text)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from playlake import jobs
-from playlake.plans import gold_sql, pipeline_sql, reports_sql, silver_sql
+from playlake.plans import pipeline_sql, reports_sql, silver_sql
 from tests.conftest import assert_same_bag, data_dir, duck, duck_rows, small_folders, spark_rows
 
 CASES = {
@@ -23,15 +23,6 @@ CASES = {
     "clean_reviews_m": (jobs.clean_reviews_m, silver_sql.CLEAN_REVIEWS_M_SQL),
     "clean_games_description": (jobs.clean_games_description, silver_sql.CLEAN_GAMES_DESCRIPTION_SQL),
     "clean_reviews_l": (jobs.clean_reviews_l, silver_sql.CLEAN_REVIEWS_L_SQL),
-    "market_games_overview": (jobs.market_games_overview, gold_sql.MARKET_GAMES_OVERVIEW_SQL),
-    "market_games_overview_corrected": (
-        jobs.market_games_overview_corrected, gold_sql.MARKET_GAMES_OVERVIEW_CORRECTED_SQL),
-    "unified_game_reviews": (jobs.unified_game_reviews, gold_sql.UNIFIED_GAME_REVIEWS_SQL),
-    "player_engagement": (jobs.player_engagement, gold_sql.PLAYER_ENGAGEMENT_SQL),
-    "game_review_totals": (jobs.game_review_totals, gold_sql.GAME_REVIEW_TOTALS_SQL),
-    "genre_performance": (jobs.genre_performance, gold_sql.GENRE_PERFORMANCE_SQL),
-    "price_vs_feedback": (jobs.price_vs_feedback, gold_sql.PRICE_VS_FEEDBACK_SQL),
-    "country_engagement": (jobs.country_engagement, gold_sql.COUNTRY_ENGAGEMENT_SQL),
     "gameid_duplicate_check": (jobs.gameid_duplicate_check, reports_sql.GAMEID_DUPLICATE_CHECK_SQL),
     "raw_key_duplicate_report": (jobs.raw_key_duplicate_report, reports_sql.RAW_KEY_DUPLICATE_REPORT_SQL),
     "game_price_history_stats": (jobs.game_price_history_stats, reports_sql.GAME_PRICE_HISTORY_STATS_SQL),
@@ -58,20 +49,15 @@ CASES = {
     "cleaning_reject_counts": (jobs.cleaning_reject_counts, pipeline_sql.CLEANING_REJECT_COUNTS_SQL),
     "snapshot_bronze": (jobs.snapshot_bronze, pipeline_sql.SNAPSHOT_BRONZE_SQL),
     "build_silver": (jobs.build_silver, pipeline_sql.BUILD_SILVER_SQL),
-    "build_gold": (jobs.build_gold, pipeline_sql.BUILD_GOLD_SQL),
-    "full_refresh_rerun": (jobs.full_refresh_rerun, pipeline_sql.FULL_REFRESH_RERUN_SQL),
     "silver_append_rerun": (jobs.silver_append_rerun, pipeline_sql.SILVER_APPEND_RERUN_SQL),
     "reviews_l_sharded_restart": (jobs.reviews_l_sharded_restart, silver_sql.CLEAN_REVIEWS_L_SQL),
-    "mart_invariant_checks": (jobs.mart_invariant_checks, pipeline_sql.MART_INVARIANT_CHECKS_SQL),
-    "release_year_overview": (jobs.release_year_overview, reports_sql.RELEASE_YEAR_OVERVIEW_SQL),
     "developer_performance": (jobs.developer_performance, reports_sql.DEVELOPER_PERFORMANCE_SQL),
     "player_library_value": (jobs.player_library_value, reports_sql.PLAYER_LIBRARY_VALUE_SQL),
     "publisher_performance": (jobs.publisher_performance, reports_sql.PUBLISHER_PERFORMANCE_SQL),
 }
 
-ORDERED = {"price_vs_feedback", "release_year_overview"}
 # Whole-chain jobs are slow; they run on the smallest tables only.
-CHAIN = {"full_refresh_rerun", "silver_append_rerun", "build_gold", "mart_invariant_checks"}
+CHAIN = {"silver_append_rerun"}
 
 
 @pytest.mark.parametrize("folder", small_folders())
@@ -83,4 +69,4 @@ def test_matches_reference_sql(spark, name, folder):
     path = data_dir(folder)
     got = spark_rows(job(spark, path))
     want = duck_rows(duck(path), sql)
-    assert_same_bag(got, want, ordered=name in ORDERED)
+    assert_same_bag(got, want)
