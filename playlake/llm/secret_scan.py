@@ -28,6 +28,9 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-="
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}"
 SPAN = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
 MASK = "[secret]"
+#: Weight of a character's general frequency beside its frequency after another one. It is high, so that an
+#: unknown secret among the ordinary samples doesn't make itself look ordinary.
+LEAN = 200
 
 
 def _spans(text: Column, kind: str, number: int, pattern: str, least: int) -> Column:
@@ -104,11 +107,15 @@ def train(found: DataFrame, *, min_samples: int = 20, threshold: float = math.lo
         return None
 
     def log_probabilities(label: bool) -> list[float]:
-        starts: dict[str, int] = defaultdict(int)
+        """Of each character after each other one; rare beginnings lean on how common the next character is."""
+        before: dict[str, int] = defaultdict(int)
+        after: dict[str, int] = defaultdict(int)
         for pair, count in n[label].items():
-            starts[pair[0]] += count
-        return [math.log((n[label].get(a + b, 0) + 0.5) / (starts[a] + 0.5 * len(ALPHABET)))
-                for a in ALPHABET for b in ALPHABET]
+            before[pair[0]] += count
+            after[pair[1]] += count
+        total = sum(after.values())
+        common = {b: (after[b] + 0.5) / (total + 0.5 * len(ALPHABET)) for b in ALPHABET}
+        return [math.log((n[label].get(a + b, 0) + LEAN * common[b]) / (before[a] + LEAN)) for a in ALPHABET for b in ALPHABET]
 
     ratios = tuple(r - o for r, o in zip(log_probabilities(True), log_probabilities(False), strict=True))
     return CharacterModels(ratios, threshold)
