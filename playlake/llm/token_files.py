@@ -27,6 +27,8 @@ from playlake.session import new_work_dir
 
 CHUNK_IDS = 1 << 20
 CACHED_WORDS = 1_000_000
+#: Longer words seldom come again and would only fill the memory.
+LONGEST_KEPT = 14
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LONG_SPACE = ("\n\n\n", "\n\n ", "\x00")
 _SPACES = re.compile(f"[{_SPACE}]")
@@ -61,7 +63,9 @@ class WordEncoder:
     def word(self, word: str) -> bytes:
         ids = self.known.get(word)
         if ids is None:
-            ids = self.known[word] = self._new(word)
+            ids = self._new(word)
+            if len(word) <= LONGEST_KEPT:
+                self.known[word] = ids
         return ids
 
     def _new(self, word: str) -> bytes:
@@ -89,7 +93,11 @@ class WordEncoder:
             words = ("\x00" + text.replace("\n", " \n \x00")).split(" ")
             ids = list(map(known.get, words))
             try:
-                return b"".join(ids if None not in ids else map(self.word, words))
+                new = -1
+                for _ in range(ids.count(None)):
+                    new = ids.index(None, new + 1)
+                    ids[new] = self.word(words[new])
+                return b"".join(ids)
             except _SpaceAtEdge:
                 pass
         return b"".join([self.exact(run) if "\x00" in run or _SPACES.match(run[-1])
