@@ -27,6 +27,7 @@ from playlake.functions.parse import (
     id_list,
     iso_date,
     is_whole_number,
+    kept_and_readable,
     json_list,
     label_to_boolean,
     mixed_quoted_list,
@@ -42,7 +43,7 @@ __all__ = [
     "WHITESPACE", "collapsed_title_key", "literal_pattern_title_key", "strict_title_key",
     "trim_whitespace", "PRICE_BANDS", "hash_shard", "minutes_to_hours", "price_band",
     "safe_ratio", "display_date", "epoch_seconds", "epoch_to_date",
-    "flag", "grouped_number", "id_list", "iso_date", "is_whole_number", "json_list",
+    "flag", "grouped_number", "id_list", "iso_date", "is_whole_number", "json_list", "kept_and_readable",
     "label_to_boolean", "mixed_quoted_list", "number", "quoted_list", "strict", "strip_boilerplate",
     "vote_within_cap", "whole_number",
 ]

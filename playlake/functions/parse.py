@@ -46,6 +46,19 @@ def strict(parsed: Column, raw: Column, what: str, keep: Column | None = None) -
     return checked if keep is None else F.when(keep, checked)
 
 
+def kept_and_readable(keep: Column, *values: tuple[Column, Column, str]) -> Column:
+    """``keep`` as a row filter that also reads the strict ``values`` (parsed, raw, name) of kept rows.
+
+    Text that does not parse stops the job even when the query never uses that
+    column: unused columns are pruned from a projection, a filter is not. The
+    raw values must not be NULL in kept rows.
+    """
+    readable = F.lit(True)
+    for parsed, raw, what in values:
+        readable = readable & strict(parsed, raw, what).isNotNull()
+    return keep & F.when(keep, readable).otherwise(F.lit(False))
+
+
 def iso_date(c: Column) -> Column:
     """Date from ``yyyy-m-d`` text (surrounding whitespace allowed); NULL otherwise.
 

@@ -82,8 +82,14 @@ def clean_games_description(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def clean_reviews_l(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The large review export typed: UTC posting date, strict flags, votes capped at 1000, playtime in minutes."""
-    return _clean(spark, raw_dir, "reviews_l")
+    """The large review export typed: UTC posting date, strict flags, votes capped at 1000, playtime in minutes.
+
+    Loaded into silver in four shards that can each be retried alone; returns the stored rows.
+    """
+    lake = new_lake(spark, "reviews")
+    pipeline.snapshot_reviews_l(lake, _raw(spark, raw_dir, "reviews_l"))
+    pipeline.load_reviews_l_sharded(lake)
+    return lake.read("silver", "reviews_l")
 
 
 # ------------------------------------------------------------------ checks on raw feeds
@@ -169,9 +175,9 @@ def silver_append_rerun(spark: SparkSession, raw_dir: str) -> DataFrame:
 def reviews_l_sharded_restart(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loads two shards, stops, restarts, and returns the stored silver reviews."""
     lake = new_lake(spark, "shards")
-    raw = _raw(spark, raw_dir, "reviews_l")
-    pipeline.load_reviews_l_sharded(lake, raw, max_shards=2)
-    pipeline.load_reviews_l_sharded(lake, raw)
+    pipeline.snapshot_reviews_l(lake, _raw(spark, raw_dir, "reviews_l"))
+    pipeline.load_reviews_l_sharded(lake, max_shards=2)
+    pipeline.load_reviews_l_sharded(lake)
     return lake.read("silver", "reviews_l")
 
 
@@ -352,6 +358,14 @@ def hot_game_review_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.hot_game_review_share(_clean(spark, raw_dir, "reviews_l"))
 
 
+def game_review_recency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game and posting year: reviews of the large and short feeds, and the game's release year."""
+    return reports.game_review_recency(
+        _clean(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "reviews_l"),
+        _clean(spark, raw_dir, "reviews_s"),
+    )
+
+
 def release_year_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The games overview rolled up by release year."""
     return reports.release_year_overview(_overview(spark, raw_dir))

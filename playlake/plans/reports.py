@@ -3,8 +3,7 @@
 Each report reduces the large review feeds with partially aggregated group-bys
 before any join. Distinct counts are computed in two aggregation levels (key and
 value first, then key), which keeps a hot key's work spread across tasks.
-Shares of a grand total use a scalar subquery over the already-grouped result,
-so no global single-task window or cross join touches the base rows.
+Shares of a grand total are computed from grouped rows, never from the feed again.
 """
 
 from __future__ import annotations
@@ -41,11 +40,6 @@ def _catalogue(games: DataFrame) -> DataFrame:
     return games.where(all_not_null("gameid", "game_name"))
 
 
-def _with_share(grouped: DataFrame, count_col: str) -> DataFrame:
-    total = grouped.agg(F.sum(count_col)).scalar()
-    return grouped.withColumn("share", F.col(count_col) / total)
-
-
 # ---------------------------------------------------------------- prices
 
 def game_price_history_stats(raw_prices: DataFrame) -> DataFrame:
@@ -300,10 +294,12 @@ def review_language_mix(reviews_l: DataFrame) -> DataFrame:
         F.count_if(F.col("recommended")).alias("pos"),
         F.avg(minutes_to_hours(F.col("hours_played"))).alias("avg_hours_played"),
     )
-    return _with_share(grouped, "reviews_cnt").select(
+    # One row per language is left here, so a single task can add them up.
+    total = F.sum("reviews_cnt").over(Window.partitionBy())
+    return grouped.select(
         "language",
         F.col("reviews_cnt").cast("bigint").alias("reviews_cnt"),
-        "share",
+        (F.col("reviews_cnt") / total).alias("share"),
         safe_ratio(F.col("pos"), F.col("reviews_cnt")).alias("recommendation_rate"),
         "avg_hours_played",
     )
@@ -337,26 +333,52 @@ def review_flag_feedback(reviews_l: DataFrame) -> DataFrame:
 def hot_game_review_share(reviews_l: DataFrame) -> DataFrame:
     """Per game: review count, share of all reviews, and dense rank by count.
 
-    The rank is computed over the distinct count values only (at most about
-    the square root of twice the review total), then joined back, so no task
-    ever sorts the full list of games.
+    Rank and total come from the distinct count values only (at most about the
+    square root of twice the review total), joined back to the games, so no
+    task ever sorts the full list of games.
     """
     grouped = reviews_l.groupBy("gameid").agg(F.count(F.lit(1)).alias("reviews_cnt"))
-    levels = grouped.select("reviews_cnt").distinct().withColumn(
-        "review_rank", F.dense_rank().over(Window.orderBy(F.col("reviews_cnt").desc()))
+    levels = grouped.groupBy("reviews_cnt").agg(F.count(F.lit(1)).alias("games")).select(
+        "reviews_cnt",
+        F.dense_rank().over(Window.orderBy(F.col("reviews_cnt").desc())).alias("review_rank"),
+        F.sum(F.col("reviews_cnt") * F.col("games")).over(Window.partitionBy()).alias("total"),
     )
     # k distinct counts need at least 1 + 2 + ... + k = k(k+1)/2 reviews, so the
     # levels table has at most sqrt(2 * reviews) rows (about 450k rows for 10^11
     # reviews): small enough to broadcast, and joining it by broadcast avoids a
     # shuffle skewed on common counts such as 1.
-    return _with_share(grouped, "reviews_cnt").join(F.broadcast(levels), "reviews_cnt").select(
+    return grouped.join(F.broadcast(levels), "reviews_cnt").select(
         "gameid",
         F.col("reviews_cnt").cast("bigint").alias("reviews_cnt"),
-        "share",
+        (F.col("reviews_cnt") / F.col("total")).alias("share"),
         F.col("review_rank").cast("int").alias("review_rank"),
     )
 
 
+def game_review_recency(games: DataFrame, reviews_l: DataFrame, reviews_s: DataFrame) -> DataFrame:
+    """Per game and posting year: reviews of each feed, beside the year of the game's first release.
+
+    Shows whether a game keeps attracting reviews after release. Both feeds are
+    counted before they meet, and the catalogue is reduced to one row per game,
+    so repeated catalogue rows never multiply reviews.
+    """
+    def counted(reviews: DataFrame, feed: str) -> DataFrame:
+        years = reviews.groupBy(F.col("gameid").cast("string").alias("gameid"),
+                                F.year("posted_date").alias("posting_year")).agg(F.count(F.lit(1)).alias("n"))
+        return years.select("gameid", "posting_year", *[
+            (F.col("n") if name == feed else F.lit(0).cast("bigint")).alias(name)
+            for name in ("reviews_l_cnt", "reviews_s_cnt")])
+
+    years = counted(reviews_l, "reviews_l_cnt").unionByName(counted(reviews_s, "reviews_s_cnt"))
+    totals = years.groupBy("gameid", "posting_year").agg(
+        F.sum("reviews_l_cnt").alias("reviews_l_cnt"), F.sum("reviews_s_cnt").alias("reviews_s_cnt"))
+    released = games.groupBy("gameid").agg(F.year(F.min("release_date")).alias("release_year"))
+    return totals.join(released, "gameid", "left").select(
+        "gameid", "posting_year", "reviews_l_cnt", "reviews_s_cnt",
+        (F.col("reviews_l_cnt") + F.col("reviews_s_cnt")).alias("reviews_cnt"), "release_year",
+    )
+
+
 def country_engagement(engagement: DataFrame) -> DataFrame:
     """Player engagement rolled up to countries, with a review-weighted rate."""
     out = engagement.groupBy("country").agg(
@@ -384,45 +406,35 @@ def player_country_conflicts(players: DataFrame) -> DataFrame:
     return out.select("playerid", "countries", F.col("countries")[0].alias("chosen_country"))
 
 
-def content_fingerprints(columns: list[str]) -> tuple[F.Column, F.Column]:
-    """Two independent 64-bit fingerprints of a row's values in ``columns``.
+def content_digest(columns: list[str]) -> F.Column:
+    """SHA-256 of a row's values in ``columns``, equal only for rows that are equal in all of them.
 
-    Each value is tagged (``v`` + text, or ``n`` for NULL) so NULL, empty text
-    and shifted values hash differently; the second hash starts from another
-    seed. Rows that differ get equal fingerprint pairs only on a 128-bit collision.
+    Each value is preceded by its length and NULL has a mark of its own, so
+    shifted, empty and missing values differ.
     """
-    tagged = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in columns]
-    return F.xxhash64(*tagged), F.xxhash64(F.lit("second seed"), *tagged)
+    def tagged(name: str) -> F.Column:
+        text = F.col(name).cast("string")
+        return F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-"))
+
+    return F.sha2(F.concat(*[tagged(c) for c in columns]), 256)
 
 
 def duplicate_review_deliveries(raw_reviews_l: DataFrame) -> DataFrame:
     """Reviews delivered under two or more row numbers, and whether the copies are identical.
 
-    One pass reduces every row to narrow content fingerprints and groups them
-    by review id with partial aggregation, so review text never crosses a
-    shuffle. Copies are identical when all their fingerprints agree. Row
-    numbers of the repeated reviews are then gathered from a two-column
-    projection of the feed.
+    One scan reduces every row to a narrow digest of its content, and one
+    group-by gathers digests and row numbers per review id, so review text never
+    crosses a shuffle.
     """
     content = [c for c in raw_reviews_l.columns if c not in ("row_id", "review_id")]
-    h1, h2 = content_fingerprints(content)
-    per_review = (
-        raw_reviews_l.where(F.col("review_id").isNotNull())
-        .select("review_id", h1.alias("h1"), h2.alias("h2"))
-        .groupBy("review_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            ((F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))).alias("identical"),
-        )
-        .where(F.col("copies") > 1)
-    )
-    ids = (
-        raw_reviews_l.select("review_id", "row_id")
-        .join(per_review.select("review_id"), "review_id", "left_semi")
-        .groupBy("review_id")
-        .agg(F.collect_list("row_id").alias("ids"))
-    )
-    return per_review.join(ids, "review_id").select(
+    rows = raw_reviews_l.where(F.col("review_id").isNotNull()).select(
+        "review_id", "row_id", content_digest(content).alias("digest"))
+    per_review = rows.groupBy("review_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.collect_list("row_id").alias("ids"),
+        (F.min("digest") == F.max("digest")).alias("identical"),
+    )
+    return per_review.where(F.col("copies") > 1).select(
         "review_id",
         F.col("copies").cast("bigint").alias("copies"),
         _numeric_sorted(F.col("ids")).alias("row_ids"),

@@ -21,6 +21,7 @@ from playlake.functions import (
     hash_shard,
     id_list,
     iso_date,
+    kept_and_readable,
     label_to_boolean,
     mixed_quoted_list,
     number,
@@ -90,7 +91,8 @@ def price_value(usd_text: str = "usd") -> Column:
 
 def clean_game_prices(raw: DataFrame) -> DataFrame:
     """Newest valid US-dollar price per game."""
-    return newest_price(price_candidates(raw)).select("gameid", price_value().alias("usd"))
+    newest = newest_price(price_candidates(raw)).where(price_value().isNotNull())
+    return newest.select("gameid", price_value().alias("usd"))
 
 
 def purchased_games_keep() -> Column:
@@ -100,9 +102,9 @@ def purchased_games_keep() -> Column:
 
 def clean_purchased_games(raw: DataFrame) -> DataFrame:
     """Player libraries as arrays of game-id text; a malformed kept list stops the job."""
-    keep = purchased_games_keep()
-    library = strict(id_list(F.col("library")), F.col("library"), "library", keep)
-    return raw.where(keep).select("playerid", library.alias("library"))
+    library = id_list(F.col("library"))
+    rows = raw.where(kept_and_readable(purchased_games_keep(), (library, F.col("library"), "library")))
+    return rows.select("playerid", library.alias("library"))
 
 
 def reviews_s_keep() -> Column:
@@ -113,17 +115,15 @@ def reviews_s_keep() -> Column:
 def clean_reviews_s(raw: DataFrame) -> DataFrame:
     """Short reviews with 64-bit ids, 32-bit votes and a posting date; no vote cap."""
     posted = iso_date(F.col("posted"))
-    keep = reviews_s_keep()
-
-    def whole(name: str, dtype: str) -> Column:
-        return strict(whole_number(F.col(name), dtype), F.col(name), name, keep).alias(name)
-
-    return raw.where(keep).select(
-        whole("playerid", "bigint"),
-        whole("gameid", "bigint"),
+    types = {"playerid": "bigint", "gameid": "bigint", "helpful": "int", "funny": "int"}
+    whole = {name: whole_number(F.col(name), dtype) for name, dtype in types.items()}
+    readable = [(value, F.col(name), name) for name, value in whole.items()]
+    return raw.where(kept_and_readable(reviews_s_keep(), *readable)).select(
+        whole["playerid"].alias("playerid"),
+        whole["gameid"].alias("gameid"),
         "review",
-        whole("helpful", "int"),
-        whole("funny", "int"),
+        whole["helpful"].alias("helpful"),
+        whole["funny"].alias("funny"),
         posted.alias("posted_date"),
     )
 
@@ -143,18 +143,15 @@ def reviews_m_keep() -> Column:
 
 def clean_reviews_m(raw: DataFrame) -> DataFrame:
     """Title-keyed scraped reviews without vote outliers or unknown labels."""
-    recommended = _recommendation()
-    keep = reviews_m_keep()
-
-    def vote(name: str) -> Column:
-        return strict(whole_number(F.col(name), "int"), F.col(name), name, keep).alias(name)
-
-    hours = strict(grouped_number(F.col("hours_played")), F.col("hours_played"), "hours", keep)
-    return raw.where(keep).select(
-        hours.alias("hours_played"),
-        vote("helpful"),
-        vote("funny"),
-        recommended.alias("recommended"),
+    values = {
+        "hours_played": grouped_number(F.col("hours_played")),
+        "helpful": whole_number(F.col("helpful"), "int"),
+        "funny": whole_number(F.col("funny"), "int"),
+    }
+    readable = [(value, F.col(name), name) for name, value in values.items()]
+    return raw.where(kept_and_readable(reviews_m_keep(), *readable)).select(
+        *[value.alias(name) for name, value in values.items()],
+        _recommendation().alias("recommended"),
         "game_name",
     )
 
@@ -199,28 +196,24 @@ def reviews_l_keep() -> Column:
 
 def clean_reviews_l(raw: DataFrame) -> DataFrame:
     """Large review export: UTC posting date, strict flags, capped votes, minutes kept."""
-    keep = reviews_l_keep()
-
-    def flag_col(name: str) -> Column:
-        return strict(flag(F.col(name)), F.col(name), name, keep).alias(name)
-
-    def vote(name: str, alias: str) -> Column:
-        return strict(whole_number(F.col(name), "int"), F.col(name), name, keep).alias(alias)
-
-    playtime = F.col("author_playtime_at_review")
-    return raw.where(keep).select(
+    flags = ("recommended", "received_for_free", "written_during_early_access")
+    values = {name: flag(F.col(name)) for name in flags}
+    values |= {name: whole_number(F.col(name), "int") for name in ("votes_helpful", "votes_funny")}
+    values["author_playtime_at_review"] = number(F.col("author_playtime_at_review"))
+    readable = [(value, F.col(name), name) for name, value in values.items()]
+    return raw.where(kept_and_readable(reviews_l_keep(), *readable)).select(
         F.col("app_id").alias("gameid"),
         F.col("app_name").alias("game_name"),
         "language",
         "review",
         epoch_to_date(epoch_seconds(F.col("text_created"))).alias("posted_date"),
-        flag_col("recommended"),
-        vote("votes_helpful", "helpful"),
-        vote("votes_funny", "funny"),
-        flag_col("received_for_free"),
-        flag_col("written_during_early_access"),
+        values["recommended"].alias("recommended"),
+        values["votes_helpful"].alias("helpful"),
+        values["votes_funny"].alias("funny"),
+        values["received_for_free"].alias("received_for_free"),
+        values["written_during_early_access"].alias("written_during_early_access"),
         F.col("author_steamid").alias("playerid"),
-        strict(number(playtime), playtime, "playtime", keep).alias("hours_played"),
+        values["author_playtime_at_review"].alias("hours_played"),
     )
 
 

@@ -13,18 +13,24 @@ version. ``write_slice`` replaces one named slice (a subfolder) of the current
 version, so a slice can be rewritten any number of times without doubling rows;
 tables read every subfolder of their version (``recursiveFileLookup``).
 Replaced versions stay on storage until routine cleanup removes them.
+
+``replace`` can also lay a table out in slices by a computed number, so that a job
+which needs one slice (``read_slice``) reads only that slice's files.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.schemas import ddl
 
 LAYERS = ("bronze", "silver", "gold")
+#: Folder name of a slice's number, never a column of the table.
+SLICE = "_slice"
 
 
 class Lake:
@@ -74,10 +80,15 @@ class Lake:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")
 
-    def _write_into(self, df: DataFrame, layer: str, table: str, schema: T.StructType, folder: str) -> None:
+    def _write_into(self, df: DataFrame, layer: str, table: str, schema: T.StructType, folder: str,
+                    slice_by: Column | None = None) -> None:
         """Write ``df`` by position into ``folder`` through a temporary external table."""
         staging = f"`{self.namespace(layer)}`.`_staging_{table}_{uuid.uuid4().hex}`"
-        self.spark.sql(f"CREATE TABLE {staging} ({ddl(schema)}) USING parquet LOCATION '{folder}'")
+        columns, layout = ddl(schema), ""
+        if slice_by is not None:
+            df = df.withColumn(SLICE, slice_by.cast("int"))
+            columns, layout = f"{columns}, {SLICE} INT", f"PARTITIONED BY ({SLICE})"
+        self.spark.sql(f"CREATE TABLE {staging} ({columns}) USING parquet {layout} LOCATION '{folder}'")
         try:
             df.write.insertInto(staging, overwrite=True)
         finally:
@@ -92,6 +103,15 @@ class Lake:
         self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
         return version
 
+    def read_slice(self, layer: str, table: str, schema: T.StructType, slicing: str, number: int) -> DataFrame | None:
+        """One slice of a table stored under ``slicing``; None if the table is not laid out that way."""
+        version = self.current_location(layer, table).rstrip("/")
+        if not version.endswith(f"-by-{slicing}"):
+            return None
+        # The slice number is a partition column, so the filter picks folders and no other file is read.
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(SLICE, T.IntegerType())])).parquet(version)
+        return rows.where(F.col(SLICE) == number).drop(SLICE)
+
     def comment_columns(self, layer: str, table: str, comments: dict[str, str]) -> None:
         """Store or change column comments of an existing table."""
         name = self.name(layer, table)
@@ -107,18 +127,20 @@ class Lake:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
 
     def replace(
-        self, df: DataFrame, layer: str, table: str, schema: T.StructType, drop_first: bool = False
+        self, df: DataFrame, layer: str, table: str, schema: T.StructType, drop_first: bool = False,
+        slice_by: Column | None = None, slicing: str = "",
     ) -> None:
         """Overwrite the table's rows with ``df``'s, bound by position.
 
         ``drop_first`` re-creates the table definition (schema and comments)
-        before writing.
+        before writing. ``slice_by`` numbers the slices that the rows are stored in
+        and ``slicing`` names that numbering for ``read_slice``.
         """
         if drop_first:
             self.drop(layer, table)
         name = self.ensure_table(layer, table, schema)
-        version = self._new_version(layer, table)
-        self._write_into(df, layer, table, schema, version)
+        version = self._new_version(layer, table) + (f"-by-{slicing}" if slicing else "")
+        self._write_into(df, layer, table, schema, version, slice_by)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         self.spark.catalog.refreshTable(f"{self.namespace(layer)}.{table}")
 

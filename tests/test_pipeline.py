@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 
 from playlake import jobs
 from playlake.plans import pipeline
-from playlake.plans.silver import clean_reviews_l
-from playlake.schemas import SILVER_SCHEMAS
+from playlake.plans.silver import clean_reviews_l, reviews_l_shard
+from playlake.schemas import SILVER_SCHEMAS, raw_schema
 from playlake.sources import read_raw_table
 from tests.conftest import messy_dir
+from tests.helpers import raw as raw_rows, review_l
 
 
 def test_append_overflow_into_int_column_fails(spark):
@@ -178,3 +179,29 @@ def test_replace_starts_a_fresh_shard_ledger(spark):
     assert pipeline.load_reviews_l_sharded(lake, raw, max_shards=1) == [0]
     assert lake.read("silver", "reviews_l").count() == clean_reviews_l(
         raw.where(pipeline.reviews_l_shard() == 0)).count()
+
+
+def test_each_shard_reads_only_its_own_part_of_bronze(spark):
+    feed = raw_rows(spark, "reviews_l", [
+        review_l("1", str(i), created=str(1600000000 + i), row_id=str(i)) for i in range(40)
+    ] + [review_l("1", "none", created=None)])
+    lake = jobs.new_lake(spark, "slices")
+    pipeline.snapshot_reviews_l(lake, feed)
+    assert lake.count("bronze", "reviews_l") == 41
+    parts = [lake.read_slice("bronze", "reviews_l", raw_schema("reviews_l"), "load-shard-of-4", n) for n in range(4)]
+    for n, part in enumerate(parts):
+        assert part.columns == feed.columns
+        assert part.where(reviews_l_shard() != n).count() == 0
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(_slice" in plan
+    assert sum(p.count() for p in parts) == 40
+    assert pipeline.load_reviews_l_sharded(lake) == [0, 1, 2, 3]
+    assert sorted(r.playerid for r in lake.read("silver", "reviews_l").collect()) == sorted(str(i) for i in range(40))
+
+
+def test_bronze_stored_without_shards_still_loads(spark):
+    feed = raw_rows(spark, "reviews_l", [review_l("1", str(i), created=str(1600000000 + i)) for i in range(9)])
+    lake = jobs.new_lake(spark, "plain")
+    lake.replace(feed, "bronze", "reviews_l", raw_schema("reviews_l"))
+    assert pipeline.load_reviews_l_sharded(lake) == [0, 1, 2, 3]
+    assert lake.count("silver", "reviews_l") == 9

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from playlake import jobs
+from playlake.plans.silver import clean_reviews_l
+from playlake.sources import read_raw_table
 from tests.conftest import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
@@ -30,7 +32,7 @@ def test_plan_has_no_python_or_cartesian(spark, name):
 
 
 def test_required_columns_pushed_to_scan(spark):
-    text = plan(jobs.clean_reviews_l(spark, data_dir("sf0.001")))
+    text = plan(clean_reviews_l(read_raw_table(spark, data_dir("sf0.001"), "reviews_l")))
     assert "PushedFilters: [IsNotNull(app_id)" in text
 
 

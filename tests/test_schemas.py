@@ -51,6 +51,8 @@ EXPECTED = {
     "country_engagement": "country string, players_cnt bigint, reviews_total_cnt bigint, "
                           "total_hours_played double, recommendation_rate double",
     "hot_game_review_share": "gameid string, reviews_cnt bigint, share double, review_rank int",
+    "game_review_recency": "gameid string, posting_year int, reviews_l_cnt bigint, reviews_s_cnt bigint, "
+                           "reviews_cnt bigint, release_year int",
     "unified_game_reviews": "source string, gameid string, recommended boolean, hours_played double",
     "release_year_overview": "release_year int, games_cnt bigint, reviews_total_cnt bigint, "
                              "recommendation_rate double, avg_price double",
