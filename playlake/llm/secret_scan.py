@@ -10,12 +10,13 @@ identifiers; a high log-likelihood ratio marks the run as a secret.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.llm.labelled_strings import random_strings
 from playlake.llm.tables import let, stored
 
 ASSIGN = (r"""((?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]"""
@@ -87,13 +88,22 @@ class CharacterModels:
             lambda total, i: total + F.coalesce(F.get(table, F.get(c, i) * size + F.get(c, i + 1)), F.lit(0.0))))
 
 
+def _refined(labelled: list[str], corpus: dict[str, int]) -> dict[str, float]:
+    """Pair counts of the labelled strings and the corpus, which weighs at most as much as they do."""
+    counts = Counter(a + b for value in labelled for a, b in zip(value, value[1:], strict=False))
+    weight = min(1.0, counts.total() / max(1, sum(corpus.values())))
+    return {pair: counts[pair] + weight * corpus.get(pair, 0) for pair in counts.keys() | corpus.keys()}
+
+
 def train(found: DataFrame, *, min_samples: int = 20, threshold: float = math.log(1e4)) -> CharacterModels | None:
     """Fit both models on every finding of the corpus, ``found`` holding the struct ``s`` of each document.
 
     The labelled samples are the distinct values of the fixed patterns (random)
-    and the other distinct long runs (ordinary). With fewer than ``min_samples``
-    of either kind there is no model. Pairs of characters are counted by Spark; the
-    driver gets one row per pair and label, some thousands at most.
+    and the other distinct long runs (ordinary). The random model starts from
+    strings over all usual alphabets, because the known secrets of a corpus may
+    all be written in one. With fewer than ``min_samples`` ordinary runs there is
+    no model. Pairs of characters are counted by Spark; the driver gets one row
+    per pair and label, some thousands at most.
     """
     value = F.regexp_extract("x.value", r"([A-Za-z0-9+/_-]+=*)$", 1)
     samples = found.select(F.lit(True).alias("random"), F.explode("s.base").alias("x")).unionByName(
@@ -103,13 +113,15 @@ def train(found: DataFrame, *, min_samples: int = 20, threshold: float = math.lo
     counts = samples.select("random", F.explode(F.concat(F.array(F.lit("")), pairs)).alias("pair")).groupBy(
         "random", "pair").count().collect()
     n = {label: {r["pair"]: r["count"] for r in counts if r["random"] == label} for label in (True, False)}
-    if min(n[True].pop("", 0), n[False].pop("", 0)) < min_samples:
+    n[True].pop("", 0)
+    if n[False].pop("", 0) < min_samples:
         return None
+    n[True] = _refined(random_strings(), n[True])
 
     def log_probabilities(label: bool) -> list[float]:
         """Of each character after each other one; rare beginnings lean on how common the next character is."""
-        before: dict[str, int] = defaultdict(int)
-        after: dict[str, int] = defaultdict(int)
+        before: dict[str, float] = defaultdict(float)
+        after: dict[str, float] = defaultdict(float)
         for pair, count in n[label].items():
             before[pair[0]] += count
             after[pair[1]] += count
