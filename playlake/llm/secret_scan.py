@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.labelled_strings import random_strings
+from playlake.llm.labelled_strings import ordinary_strings, random_strings
 from playlake.llm.tables import let, stored
 
 ASSIGN = (r"""((?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]"""
@@ -95,28 +95,24 @@ def _refined(labelled: list[str], corpus: dict[str, int]) -> dict[str, float]:
     return {pair: counts[pair] + weight * corpus.get(pair, 0) for pair in counts.keys() | corpus.keys()}
 
 
-def train(found: DataFrame, *, min_samples: int = 20, threshold: float = math.log(1e4)) -> CharacterModels | None:
-    """Fit both models on every finding of the corpus, ``found`` holding the struct ``s`` of each document.
+def train(found: DataFrame, *, threshold: float = math.log(1e4)) -> CharacterModels:
+    """Fit both models on labelled strings and every finding of the corpus, ``found`` holding the struct ``s`` of each document.
 
-    The labelled samples are the distinct values of the fixed patterns (random)
-    and the other distinct long runs (ordinary). The random model starts from
-    strings over all usual alphabets, because the known secrets of a corpus may
-    all be written in one. With fewer than ``min_samples`` ordinary runs there is
-    no model. Pairs of characters are counted by Spark; the driver gets one row
-    per pair and label, some thousands at most.
+    The corpus adds the distinct values of the fixed patterns (random) and the
+    other distinct long runs (ordinary). It only refines the models: its known
+    secrets may be few or all written in one alphabet, and unknown ones are among
+    its other runs. Pairs of characters are counted by Spark; the driver gets one
+    row per pair and label, some thousands at most.
     """
     value = F.regexp_extract("x.value", r"([A-Za-z0-9+/_-]+=*)$", 1)
     samples = found.select(F.lit(True).alias("random"), F.explode("s.base").alias("x")).unionByName(
         found.select(F.lit(False).alias("random"), F.explode("s.other").alias("x"))
     ).select("random", value.alias("value")).where("length(value) > 1").distinct()
     pairs = F.transform(F.sequence(F.lit(1), F.char_length("value") - 1), lambda i: F.substring("value", i, F.lit(2)))
-    counts = samples.select("random", F.explode(F.concat(F.array(F.lit("")), pairs)).alias("pair")).groupBy(
+    counts = samples.select("random", F.explode(pairs).alias("pair")).groupBy(
         "random", "pair").count().collect()
-    n = {label: {r["pair"]: r["count"] for r in counts if r["random"] == label} for label in (True, False)}
-    n[True].pop("", 0)
-    if n[False].pop("", 0) < min_samples:
-        return None
-    n[True] = _refined(random_strings(), n[True])
+    n = {label: _refined(labelled, {r["pair"]: r["count"] for r in counts if r["random"] == label})
+         for label, labelled in ((True, random_strings()), (False, ordinary_strings()))}
 
     def log_probabilities(label: bool) -> list[float]:
         """Of each character after each other one; rare beginnings lean on how common the next character is."""
@@ -133,10 +129,8 @@ def train(found: DataFrame, *, min_samples: int = 20, threshold: float = math.lo
     return CharacterModels(ratios, threshold)
 
 
-def all_spans(s: Column, models: CharacterModels | None) -> Column:
+def all_spans(s: Column, models: CharacterModels) -> Column:
     """The base spans and the long runs that the models call random, by start and then kind."""
-    if models is None:
-        return s["base"]
     return F.array_sort(F.concat(s["base"], F.filter(s["other"], lambda x: models.score(x["value"]) >= models.threshold)))
 
 
@@ -187,5 +181,5 @@ def mask_secrets(docs: DataFrame, text: str = "text", length: str = "n_chars") -
     return out
 
 
-def all_spans_of(text: Column, models: CharacterModels | None) -> Column:
+def all_spans_of(text: Column, models: CharacterModels) -> Column:
     return let(findings(text), lambda s: all_spans(s, models))
