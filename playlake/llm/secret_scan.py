@@ -26,7 +26,8 @@ ASSIGN = (r"""((?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS]
 KINDS = (("assign", ASSIGN, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0), ("hex", r"[0-9a-f]{24,}", 0))
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-="
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}"
+#: An equals sign belongs to a run only as padding at its end; after a name it is followed by a value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 SPAN = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
 MASK = "[secret]"
 #: Weight of a character's general frequency beside its frequency after another one. It is high, so that an
