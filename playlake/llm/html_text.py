@@ -5,12 +5,14 @@ length and punctuation per piece are added up; content has long, punctuated
 pieces, while menus and notices have many short ones. The ratios are smoothed
 over paths that follow each other in the page and fused per enclosing container,
 so a short heading between long paragraphs is kept with them. Containers over a
-threshold are the content.
+threshold are the content. Tags and class names weigh the ratios: an article
+counts more, a menu or an advertisement less.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 
 #: A container needs this share of the best container's ratio.
 THRESHOLD = 0.2
+#: Weight of text in an article or main element.
+MARKED = 3.0
+#: Weight for each kind of page furniture around a text: named by a tag ("-"), or by a less reliable class name ("~").
+FURNISHED = {"-": 0.01, "~": 0.05}
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)|[^<]+|<", re.S)
 _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -40,20 +46,20 @@ FURNITURE = frozenset(
     "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
-    """Path of tags, number of the enclosing container, and text of each block, in page order."""
-    # Open elements, each with its tag, its label in the path, and the container it opens or lies in.
-    stack: list[tuple[str, str, int]] = [("", "", 0)]
+def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, int, str]]:
+    """Path of tags, number of the enclosing container and of the outermost article (or 0), and text of each block, in page order."""
+    # Open elements, each with its tag, its label in the path, and the container and article it opens or lies in.
+    stack: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
     containers, text, path, skipped = 0, [], (), ""
 
-    def finished() -> Iterator[tuple[tuple[str, ...], int, str]]:
+    def finished() -> Iterator[tuple[tuple[str, ...], int, int, str]]:
         # White space within a block counts as one space.
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield path, inside, joined
+            yield path, inside, article, joined
 
-    inside = 0
+    inside = article = 0
     for token in _TOKEN.finditer(page):
         closing, tag, attributes = token.groups()
         tag = (tag or "").lower()
@@ -65,7 +71,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
             piece = token[0]
             if not piece.startswith(("<!", "<?")):
                 if not text:
-                    path, inside = tuple(label for _, label, _ in stack[1:]), stack[-1][2]
+                    path, (inside, article) = tuple(label for _, label, _, _ in stack[1:]), stack[-1][2:]
                 text.append(piece)
             continue
         if tag in BLOCKS or tag == "br":
@@ -93,37 +99,50 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
                 if stack[k][0] in CONTAINERS or stack[k][0] in ("ul", "ol"):
                     break
         names = {w for m in _LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-        label = "-" + tag if tag in BOILERPLATE or names & FURNITURE and tag not in ("html", "body", "article", "main") else tag
+        words = names & FURNITURE if tag not in ("html", "body", "article", "main") else ()
+        label = "-" + tag if tag in BOILERPLATE else "~" + min(words) if words else tag
+        around, marked = stack[-1][2:]
         if tag in CONTAINERS:
             containers += 1
-        stack.append((tag, label, containers if tag in CONTAINERS else stack[-1][2]))
+            around = containers
+        stack.append((tag, label, around, marked or (containers if tag in ("article", "main") else 0)))
     yield from finished()
 
 
+def _weight(furniture: set[str]) -> float:
+    return math.prod(FURNISHED[label[0]] for label in furniture)
+
+
 def main_text(page: str | None) -> str:
     """Blocks of the page's main text, one per line; empty when there is none."""
     found = list(blocks(page or ""))
-    # Ratio of each path: characters and punctuation marks per block. Furniture has none.
+    # Ratio of each path: characters and punctuation marks per block, by the weight of its tags.
     sums: dict[tuple[str, ...], list[float]] = {}
-    for path, _, text in found:
+    for path, _, _, text in found:
         total = sums.setdefault(path, [0, 0, 0])
         total[0] += len(text)
         total[1] += len(_PUNCTUATION.findall(text))
         total[2] += 1
-    ratios = {path: 0.0 if any(t.startswith("-") for t in path) else chars / n * (1 + marks / n)
+    furniture = {path: {label for label in path if label[0] in FURNISHED} for path in sums}
+    ratios = {path: chars / n * (1 + marks / n) * _weight(furniture[path]) * (MARKED if {"article", "main"} & set(path) else 1)
               for path, (chars, marks, n) in sums.items()}
-    # Smooth over neighbouring paths of one container, then fuse: a container is as good as its best path.
-    order = [(inside, path) for path, inside, _ in found]
-    fused: dict[int, float] = {}
-    for k, (inside, path) in enumerate(order):
-        near = [ratios[p] for c, p in order[max(0, k - 1):k + 2] if c == inside]
-        own = max(ratios[path], sum(near) / len(near)) if ratios[path] else 0.0
-        fused[inside] = max(fused.get(inside, 0.0), own)
-    # A page that marks its article has no content beside it, and all of the article is content.
-    marked = {path for path, ratio in ratios.items() if ratio and ("article" in path or "main" in path)}
-    best = max(fused.values(), default=0.0)
-    kept = [text for path, inside, text in found if (
-        path in marked if marked else ratios[path] and fused[inside] >= THRESHOLD * best)]
+    # Smooth over neighbouring paths of one container, then fuse: a container or article is as good as its best path.
+    containers: dict[int, tuple[float, tuple[str, ...]]] = {}
+    articles: dict[int, tuple[float, tuple[str, ...]]] = {}
+    for k, (path, inside, article, _) in enumerate(found):
+        near = [ratios[p] for p, c, _, _ in found[max(0, k - 1):k + 2] if c == inside]
+        own = max(ratios[path], sum(near) / len(near)), path
+        containers[inside] = max(containers.get(inside, own), own)
+        if article:
+            articles[article] = max(articles.get(article, own), own)
+
+    def score(path: tuple[str, ...], inside: int, article: int) -> float:
+        """The better ratio of the block's container and article, less for furniture that their best text isn't in."""
+        around = [containers[inside], articles.get(article, containers[inside])]
+        return max(best * _weight(furniture[path] - furniture[best_path]) for best, best_path in around)
+
+    least = THRESHOLD * max((best for best, _ in containers.values()), default=0.0)
+    kept = [text for path, inside, article, text in found if score(path, inside, article) >= least]
     return "\n".join(kept)
 
 
