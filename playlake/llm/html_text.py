@@ -33,7 +33,10 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 # Elements by their part in a page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("script style noscript template title textarea select option button iframe object svg math head".split())
+UNREAD = frozenset("script style noscript template title textarea select option button iframe object svg math".split())
+#: What follows these is no markup, up to their closing tag or the end of the page.
+RAW = frozenset("script style title textarea iframe".split())
+_CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in UNREAD}
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -50,7 +53,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, int, str]]:
     """Path of tags, number of the enclosing container and of the outermost article (or 0), and text of each block, in page order."""
     # Open elements, each with its tag, its label in the path, and the container and article it opens or lies in.
     stack: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
-    containers, text, path, skipped = 0, [], (), ""
+    containers, text, path, at = 0, [], (), 0
+    unclosed: set[str] = set()
 
     def finished() -> Iterator[tuple[tuple[str, ...], int, int, str]]:
         # White space within a block counts as one space.
@@ -60,13 +64,10 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, int, str]]:
             yield path, inside, article, joined
 
     inside = article = 0
-    for token in _TOKEN.finditer(page):
+    while token := _TOKEN.match(page, at):
+        at = token.end()
         closing, tag, attributes = token.groups()
         tag = (tag or "").lower()
-        if skipped:
-            if tag == skipped and closing:
-                skipped = ""
-            continue
         if not tag:
             piece = token[0]
             if not piece.startswith(("<!", "<?")):
@@ -85,10 +86,16 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, int, str]]:
                 del stack[depth:]
             continue
         if tag in UNREAD:
-            if not attributes.endswith("/"):
-                skipped = tag
+            if not attributes.endswith("/") and tag not in unclosed:
+                if end := _CLOSING[tag].search(page, at):
+                    at = end.end()
+                elif tag in RAW:
+                    break
+                else:
+                    unclosed.add(tag)
             continue
-        if tag in VOID or attributes.endswith("/"):
+        # A head needs no closing tag, and all that it may hold is left out anyway.
+        if tag in VOID or tag == "head" or attributes.endswith("/"):
             continue
         if tag in BLOCKS:  # a new block ends an open paragraph, and a new item the one before
             ends = {"p", "h1", "h2", "h3", "h4", "h5", "h6"} | ({tag} & {"li", "td", "th", "tr", "dd", "dt"})
