@@ -3,8 +3,10 @@
 A rule is a conjunction of threshold tests on numeric columns. Rules are grown
 one at a time on two thirds of the labelled rows, each condition chosen by its
 information gain, then pruned on the remaining third. Rows that a rule covers
-are left out when the next rule is grown. All counting is done by Spark; only
-counts per column and bin reach the driver, at most ``bins`` rows per column.
+are left out when the next rule is grown. Thresholds are quantiles of the rows
+that are left and of the true ones among them, so that rare rows can be told
+apart as well. All counting is done by Spark; only counts per column and bin reach
+the driver, about three times ``bins`` rows per column.
 """
 
 from __future__ import annotations
@@ -48,9 +50,9 @@ def first_match(rules: list[Rule], columns: dict[str, Column]) -> Column:
 
 
 def _best_condition(counts: dict, thresholds: dict[str, list[float]], hits: int, misses: int):
-    """The condition with the highest information gain, or None when no condition gains."""
+    """The condition with the highest information gain, or None when no condition gains; of equal ones on a column, the widest."""
     before = math.log2(hits / (hits + misses))
-    best = (1e-9, None)
+    best = (1e-9, 0, None)
     for column, cuts in thresholds.items():
         low_hits = low_misses = 0
         for k, cut in enumerate(cuts):
@@ -59,8 +61,8 @@ def _best_condition(counts: dict, thresholds: dict[str, list[float]], hits: int,
             for below, p, n in ((True, low_hits, low_misses), (False, hits - low_hits, misses - low_misses)):
                 if p:
                     gain = p * (math.log2(p / (p + n)) - before)
-                    best = max(best, (gain, Condition(column, cut, below)), key=lambda x: x[0])
-    return best[1]
+                    best = max(best, (gain, k if below else -k, Condition(column, cut, below)), key=lambda x: x[:2])
+    return best[2]
 
 
 def learn(
@@ -82,31 +84,36 @@ def learn(
     left out; a NULL feature meets no condition.
     """
     rows = labelled.where(F.col(target).isNotNull()).select(target, *[F.col(c).cast("double") for c in features])
-    quantiles = [F.percentile_approx(c, [i / bins for i in range(1, bins)], 2000).alias(c) for c in features]
-    cuts_row = rows.agg(*quantiles).first()
-    thresholds = {c: sorted(set(cuts_row[c] or [])) for c in features}
 
-    def bin_of(column: str) -> Column:
-        return reduce(lambda a, b: a + b, [(F.col(column) >= t).cast("int") for t in thresholds[column]], F.lit(0))
+    def cuts(left: DataFrame) -> dict[str, list[float]]:
+        """Per column the inner quantiles of all rows, and each quantile of the true rows with the next number above it."""
+        inner, every = [i / bins for i in range(1, bins)], [i / bins for i in range(bins + 1)]
+        row = left.agg(*[F.struct(F.percentile_approx(c, inner, 2000).alias("all"),
+                                  F.percentile_approx(F.when(F.col("hit"), F.col(c)), every, 2000).alias("true")).alias(c)
+                         for c in features]).first()
+        return {c: sorted({*(row[c]["all"] or []), *(t for v in row[c]["true"] or [] for t in (v, math.nextafter(v, math.inf)))})
+                for c in features}
+
+    def bin_of(column: str, thresholds: list[float]) -> Column:
+        return reduce(lambda a, b: a + b, [(F.col(column) >= t).cast("int") for t in thresholds], F.lit(0))
 
     # Equal statistics, as copies of a text have, stay on one side of the split.
     held_back = F.pmod(F.xxhash64(*features), F.lit(3)) == 0
     table = stored(
-        rows.select(F.col(target).alias("hit"), held_back.alias("held_back"), *features,
-                    F.array(*[F.struct(F.lit(c).alias("column"), bin_of(c).alias("bin"))
-                              for c in features]).alias("bins")),
-        "labelled-statistics",
+        rows.select(F.col(target).alias("hit"), held_back.alias("held_back"), *features), "labelled-statistics",
     )
     columns = {c: F.col(c) for c in features}
     rules: list[Rule] = []
     while len(rules) < max_rules:
         left = table.where(first_match(rules, columns).isNull())
+        thresholds = cuts(left)
+        binned_columns = F.array(*[F.struct(F.lit(c).alias("column"), bin_of(c, thresholds[c]).alias("bin")) for c in features])
         rule: Rule = ()
         while len(rule) < max_conditions:
             growing = left.where(~F.col("held_back"))
             growing = growing.where(matches(rule, columns)) if rule else growing
             binned = (
-                growing.select("hit", F.explode("bins").alias("b")).groupBy("b.column", "b.bin")
+                growing.select("hit", F.explode(binned_columns).alias("b")).groupBy("b.column", "b.bin")
                 .agg(F.count_if("hit").alias("hits"), F.count_if(~F.col("hit")).alias("misses")).collect()
             )
             counts = {(r["column"], r["bin"]): (r["hits"], r["misses"]) for r in binned}
