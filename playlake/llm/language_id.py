@@ -26,7 +26,6 @@ UNKNOWN = "und"
 MARK = "▁"
 #: Longer runs of letters are scored in parts of this length.
 WORD_LENGTH = 32
-PIECE_LENGTH = 6
 CACHED_WORDS = 1_000_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -38,13 +37,16 @@ def words(text: str | None) -> list[str]:
 
 
 def load_pieces(model: str) -> dict[str, int]:
-    """Letter pieces, up to ``PIECE_LENGTH`` long, of a SentencePiece model file, numbered from 1; 0 stands for any other character."""
+    """Letter pieces of a SentencePiece model file without capitals, numbered from 1; 0 stands for any other character.
+
+    Scripts that have no case keep all their pieces.
+    """
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_file=model)
     pieces = (processor.id_to_piece(i) for i in range(processor.vocab_size()))
     return {p: n for n, p in enumerate(dict.fromkeys(
-        p for p in pieces if len(p) <= PIECE_LENGTH and p.lstrip(MARK).isalpha() and len(p) - len(p.lstrip(MARK)) < 2 and p.islower()), start=1)}
+        p for p in pieces if p.lstrip(MARK).isalpha() and len(p) - len(p.lstrip(MARK)) < 2 and p == p.lower()), start=1)}
 
 
 class Lattice:
