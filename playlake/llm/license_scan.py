@@ -3,8 +3,8 @@
 A logistic regression over word pairs tells licence families apart from ordinary
 text. It is trained on the notices below, whole and with words left out, against
 ordinary paragraphs of the corpus. A paragraph is ordinary unless the probability
-of a family is above what held-back ordinary paragraphs reach, and the finding
-is confirmed by comparing the paragraph with the family's notices.
+of a notice is above what held-back ordinary paragraphs reach. The family is the
+one whose wording it holds; a notice that holds none is of an unknown licence.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +48,48 @@ NOTICES = {
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
+    "LGPL-3.0": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", "Licensed under the Simplified BSD License."),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "CC0-1.0": (
+        "Released under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
     "All-Rights-Reserved": (
         "All rights reserved.",
         "No part of this publication may be reproduced, distributed, or transmitted in any form without the prior written permission of the publisher.",
     ),
 }
+UNKNOWN = "unknown"
+#: Wording that notices of any licence share; it names none.
+GENERAL = (
+    "Licensed under the terms of the license.", "This software is licensed under the", "This work is licensed under the",
+    "Released under the terms of the public license", "Distributed under the license, see the LICENSE file for details.",
+    "You may use, copy, modify and distribute this software under the terms of this license",
+)
 #: Share of a notice's word pairs that a paragraph must hold.
 LEAST_OVERLAP = 0.7
+#: Least probability of a notice that holds no known wording; a few common word pairs don't reach it.
+LEAST_UNKNOWN = 0.9
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
 
@@ -79,26 +115,53 @@ class Classifier:
         chances = np.exp(scores - scores.max())
         return chances / chances.sum()
 
-    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
-        """Family, probability and overlap with its nearest notice, or None for ordinary text."""
-        pairs = word_pairs(paragraph)
-        if self.weights.keys().isdisjoint(pairs):
-            return None
-        chances = self.probabilities(pairs)
-        best = int(chances.argmax())
-        if not best or chances[best] <= self.threshold:
-            return None
-        overlap = max(len(pairs & notice) / len(notice) for k, notice in self.notices if k == best)
-        return (self.families[best - 1], float(chances[best]), overlap) if overlap >= LEAST_OVERLAP else None
+    def chance(self, pairs: set[str]) -> float:
+        """Probability that a text with these word pairs is a notice."""
+        return 0.0 if self.weights.keys().isdisjoint(pairs) else 1 - float(self.probabilities(pairs)[0])
+
+    def known(self, text: str) -> list[tuple[str, float, float, set[str]]]:
+        """Family, probability, overlap and word pairs of each known wording in the text, the closest first."""
+        left, found = word_pairs(text), []
+        while not self.weights.keys().isdisjoint(left):
+            overlap, _, k, notice = max(((len(left & n) / len(n), len(n), k, n) for k, n in self.notices), key=lambda x: x[:2])
+            if overlap < LEAST_OVERLAP:
+                break
+            if (chance := self.chance(left & notice)) > self.threshold:
+                found.append((self.families[k - 1], chance, overlap, notice))
+            left -= notice
+        return found
+
+    def classify(self, paragraph: list[tuple[int, str]]) -> list[tuple[int, str, float, float]]:
+        """Line, family, probability and overlap of each notice in a paragraph of numbered lines, wrapped or not."""
+        found, rest = [], []
+        for n, line in paragraph:
+            hits = self.known(line)
+            found += [(n, *hit[:3]) for hit in hits]
+            rest += [] if hits else [(n, line)]
+        if len(rest) > 1:
+            for *hit, notice in self.known(" ".join(line for _, line in rest)):
+                found.append((max(rest, key=lambda x: len(word_pairs(x[1]) & notice))[0], *hit))
+        if not found:
+            chance, n = max((self.chance(word_pairs(line)), -n) for n, line in paragraph)
+            if chance > max(self.threshold, LEAST_UNKNOWN):
+                found.append((-n, UNKNOWN, chance, 0.0))
+        return sorted(found)
+
+
+def paragraphs(text: str) -> list[list[tuple[int, str]]]:
+    """Neighbouring lines that are not blank, with their numbers."""
+    lines = enumerate(text.split("\n"))
+    return [list(group) for filled, group in groupby(lines, key=lambda x: bool(x[1].strip())) if filled]
 
 
 def train(ordinary: list[str], *, variants: int = 20, steps: int = 300, seed: int = 7) -> Classifier:
     """Fit the classifier on the notices and some ordinary paragraphs, a third of which only set the threshold."""
     random = np.random.default_rng(seed)
-    known = sorted(set().union(*(word_pairs(n) for notices in NOTICES.values() for n in notices)))
+    wordings = [*NOTICES.values(), GENERAL]
+    known = sorted(set().union(*(word_pairs(n) for notices in wordings for n in notices)))
     column = {p: i for i, p in enumerate(known)}
     rows, classes = [], []
-    for k, notices in enumerate(NOTICES.values(), start=1):
+    for k, notices in enumerate(wordings, start=1):
         for notice in notices:
             words = notice.split()
             for v in range(variants):
@@ -114,7 +177,7 @@ def train(ordinary: list[str], *, variants: int = 20, steps: int = 300, seed: in
     x = np.zeros((len(rows), len(known)))
     for row, pairs in zip(x, rows, strict=True):
         row[[column[p] for p in pairs if p in column]] = 1
-    y = np.eye(len(NOTICES) + 1)[classes]
+    y = np.eye(len(wordings) + 1)[classes]
     share = (1 / y.sum(axis=0))[classes][:, None]  # every class counts alike
     weights, bias = np.zeros((len(known), y.shape[1])), np.zeros(y.shape[1])
     for _ in range(steps):
@@ -124,7 +187,7 @@ def train(ordinary: list[str], *, variants: int = 20, steps: int = 300, seed: in
         weights -= 2.0 * (x.T @ error / y.shape[1] + 1e-4 * weights)
         bias -= 2.0 * error.sum(axis=0) / y.shape[1]
     model = Classifier(dict(zip(known, weights, strict=True)), bias)
-    model.threshold = max([0.5, *(float(model.probabilities(word_pairs(p))[1:].max()) for p in held_back)])
+    model.threshold = max([0.5, *(model.chance(word_pairs(p)) for p in held_back)])
     return model
 
 
@@ -138,7 +201,7 @@ def ordinary_paragraphs(docs: DataFrame, text: str = "text", limit: int = 3000)
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 3000) -> DataFrame:
     """Per row: ``doc_id``, ``n_paragraphs``, ``families`` found, and ``notices`` with line number and figures.
 
-    Paragraphs are lines with a character other than white space. ``sample``
+    Paragraphs are neighbouring lines with a character other than white space. ``sample``
     bounds the ordinary paragraphs used for training. A NULL text has no paragraphs.
     """
     model = docs.sparkSession.sparkContext.broadcast(train(ordinary_paragraphs(docs, text, sample)))
@@ -149,10 +212,9 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int =
         for batch in batches:
             counts, found = [], []
             for value in batch.column(1):
-                lines = [(n, line) for n, line in enumerate((value.as_py() or "").split("\n")) if line.strip()]
-                counts.append(len(lines))
-                found.append([dict(zip(notice.names, (n, *hit), strict=True)) for n, line in lines
-                              if (hit := model.value.classify(line))])
+                parts = paragraphs(value.as_py() or "")
+                counts.append(len(parts))
+                found.append([dict(zip(notice.names, hit, strict=True)) for part in parts for hit in model.value.classify(part)])
             families = [sorted({h["family"] for h in hits}) for hits in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(families, pa.list_(pa.string())), pa.array(found, pa.list_(notice))],
