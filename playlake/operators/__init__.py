@@ -1,4 +1,4 @@
-"""Reusable DataFrame operators: filters, top-1 per key, bag unions, sketches."""
+"""Reusable DataFrame operators: filters, top rows per key, bag unions, sketches."""
 
 from playlake.operators.core import (
     all_not_null,
@@ -7,6 +7,7 @@ from playlake.operators.core import (
     label_rank,
     latest_per_key,
     order_by_labels,
+    top_per_key,
     union_all,
 )
 from playlake.operators.sketch import (
@@ -18,6 +19,6 @@ from playlake.operators.sketch import (
 
 __all__ = [
     "all_not_null", "duplicate_key_count", "explode_values", "label_rank", "latest_per_key",
-    "order_by_labels", "union_all", "DEFAULT_LG_K", "distinct_sketch", "merge_sketches",
+    "order_by_labels", "top_per_key", "union_all", "DEFAULT_LG_K", "distinct_sketch", "merge_sketches",
     "sketch_estimate",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,23 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     )
 
 
+def top_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank", parts: int = 16,
+) -> DataFrame:
+    """The first ``k`` rows of each key by ``order``, numbered from 1 in ``rank``.
+
+    Every map task keeps at most ``k`` rows of a key, and what is left is first ranked
+    in ``parts`` parts of each key. A key with any number of rows therefore brings at
+    most ``k * parts`` rows into one task. ``order`` must tell all rows of a key apart
+    for a repeatable result.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    first = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
+    best = df.withColumn("_part", part).withColumn("_place", first).where(F.col("_place") <= k).drop("_part", "_place")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return best.withColumn(rank, place).where(F.col(rank) <= k)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Bag union by column name; repeated rows are kept."""
     return reduce(lambda a, b: a.unionByName(b), frames)
