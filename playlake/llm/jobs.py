@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.llm import (
-    decontamination, html_text, language_id, license_scan, pieces, quality_rules, secret_scan, sharding, simhash, token_files,
+    context_tree, decontamination, html_text, language_id, lexical_search, license_scan, pieces, quality_rules, secret_scan,
+    sharding, simhash, spelling, token_files,
 )
 from playlake.llm.tables import read
 
@@ -65,3 +67,17 @@ def round_trip_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     stats = quality_rules.measured(read(spark, folder, "documents"))
     return quality_rules.judge(stats, quality_rules.learn_rules(stats, read(spark, folder, "labels")))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def group_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.group_variants(read(spark, folder, "documents"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, chosen by id, is scored without being learned from."""
+    tenth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return context_tree.score(read(spark, folder, "documents"), tenth)
