@@ -59,6 +59,22 @@ def _review_sums(df: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def game_review_sums(reviews_l: DataFrame) -> DataFrame:
+    """Per game id in the large feed: review count, positives and hours."""
+    return _review_sums(_large(reviews_l), "gameid")
+
+
+def title_review_sums(reviews_m: DataFrame) -> DataFrame:
+    """Per title in the scraped feed: review count, positives and hours as they stand there."""
+    return _review_sums(reviews_m.where(all_not_null("game_name", "recommended", "hours_played")), "game_name")
+
+
+def sums_by_title_key(title_sums: DataFrame, title_key: TitleKey, hours_divisor: float) -> DataFrame:
+    """``title_review_sums`` added up over the titles that share a key."""
+    return title_sums.groupBy(title_key(F.col("game_name")).alias("title_key")).agg(
+        F.sum("cnt").alias("cnt"), F.sum("pos").alias("pos"), (F.sum("hours") / F.lit(hours_divisor)).alias("hours"))
+
+
 def unified_game_reviews(
     games: DataFrame,
     reviews_l: DataFrame,
@@ -95,16 +111,23 @@ def overview_review_totals(
     multiplied by the game's number of catalogue rows, and scraped sums per
     title key are attributed to every catalogue row with that key.
     """
+    scraped = _review_sums(_scraped(reviews_m, title_key, scraped_hours_divisor), "title_key")
+    return overview_totals_from_sums(games, game_review_sums(reviews_l), scraped, title_key)
+
+
+def overview_totals_from_sums(
+    games: DataFrame, large_sums: DataFrame, scraped_sums: DataFrame, title_key: TitleKey = literal_pattern_title_key
+) -> DataFrame:
+    """``overview_review_totals`` from the sums of each feed, per ``gameid`` and per ``title_key``."""
     g = overview_games(games, title_key)
     rows_per_game = g.groupBy("gameid").agg(F.count(F.lit(1)).alias("k"))
-    large = _review_sums(_large(reviews_l), "gameid").join(rows_per_game, "gameid").select(
+    large = large_sums.join(rows_per_game, "gameid").select(
         "gameid",
         (F.col("cnt") * F.col("k")).alias("cnt"),
         (F.col("pos") * F.col("k")).alias("pos"),
         (F.col("hours") * F.col("k")).alias("hours"),
     )
-    scraped = _review_sums(_scraped(reviews_m, title_key, scraped_hours_divisor), "title_key")
-    scraped = scraped.join(g.select("gameid", "title_key"), "title_key").select(
+    scraped = scraped_sums.join(g.select("gameid", "title_key"), "title_key").select(
         "gameid", "cnt", "pos", "hours"
     )
     return union_all([large, scraped]).groupBy("gameid").agg(
@@ -127,11 +150,18 @@ def market_games_overview(
     divided by 60. ``market_games_overview_corrected`` fixes both. Prices hold
     one row per game, as ``clean_game_prices`` produces.
     """
+    totals = overview_review_totals(games, reviews_l, reviews_m, title_key, scraped_hours_divisor)
+    return overview_from_totals(games, prices, totals, title_key)
+
+
+def overview_from_totals(
+    games: DataFrame, prices: DataFrame, totals: DataFrame, title_key: TitleKey = literal_pattern_title_key
+) -> DataFrame:
+    """The games overview from the review totals per game id."""
     g = overview_games(games, title_key)
     groups = g.groupBy("gameid", "game_name", "release_date", "genres").agg(
         F.count(F.lit(1)).alias("m")
     )
-    totals = overview_review_totals(games, reviews_l, reviews_m, title_key, scraped_hours_divisor)
     priced = prices.where(F.col("usd").isNotNull()).select("gameid", F.col("usd").alias("price_usd"))
     joined = groups.join(priced, "gameid").join(totals, "gameid")
     total = (F.col("m") * F.col("cnt")).cast("bigint")
@@ -251,11 +281,16 @@ def game_review_totals_from_rows(
     """
     large = reviews_l.where(all_not_null("gameid", "playerid", "recommended", "hours_played"))
     large = large.select("gameid", "recommended", minutes_to_hours(F.col("hours_played")).alias("hours_played"))
-    scraped = _scraped(reviews_m, collapsed_title_key, 1.0)
-    scraped = _review_sums(scraped, "title_key").join(
+    scraped = _review_sums(_scraped(reviews_m, collapsed_title_key, 1.0), "title_key")
+    return game_totals_from_sums(game_rows, _review_sums(large, "gameid"), scraped)
+
+
+def game_totals_from_sums(game_rows: DataFrame, large_sums: DataFrame, scraped_sums: DataFrame) -> DataFrame:
+    """``game_review_totals_from_rows`` from the sums of each feed, per ``gameid`` and per ``title_key``."""
+    scraped = scraped_sums.join(
         game_rows.select("title_key", "gameid"), "title_key"
     ).select("gameid", "cnt", "pos", "hours")
-    merged = union_all([_review_sums(large, "gameid"), scraped]).groupBy("gameid").agg(
+    merged = union_all([large_sums, scraped]).groupBy("gameid").agg(
         F.sum("cnt").alias("reviews_cnt"),
         F.sum("pos").alias("pos_cnt"),
         F.sum("hours").alias("sum_hours"),
@@ -290,7 +325,11 @@ def genre_performance(
     genre by its number of games.
     """
     rows = genre_game_rows(games, descriptions, prices)
-    totals = game_review_totals_from_rows(rows, reviews_l, reviews_m)
+    return genres_from_totals(rows, game_review_totals_from_rows(rows, reviews_l, reviews_m))
+
+
+def genres_from_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """The genre mart from priced catalogue rows and the review totals per game id."""
     per_genre_game = (
         explode_values(rows.select("gameid", "price", "genres"), "genres", "genre")
         .join(totals, "gameid")

@@ -128,6 +128,17 @@ GOLD_SCHEMAS: dict[str, T.StructType] = {
 
 MART_TABLES = list(GOLD_SCHEMAS)
 
+# Partial results of the raw feeds, which deliveries add to and marts are built from.
+PARTIAL_SCHEMAS: dict[str, T.StructType] = {
+    "newest_prices": _struct(("gameid", _STR), ("date_acquired", _DATE), ("usd", _STR)),
+    "game_sums": _struct(("gameid", _STR), ("cnt", _BIG), ("pos", _BIG), ("hours", _DBL)),
+    "title_sums": _struct(("game_name", _STR), ("cnt", _BIG), ("pos", _BIG), ("hours", _DBL)),
+    "player_game_sums": _struct(
+        ("playerid", _STR), ("gameid", _STR), ("reviews", _BIG), ("positive", _BIG), ("hours", _DBL),
+        ("helpful", _BIG), ("funny", _BIG)),
+    "player_countries": _struct(("playerid", _STR), ("country", _STR)),
+}
+
 
 def ddl(schema: T.StructType) -> str:
     """Column list for CREATE TABLE, with comments where a field carries one."""
