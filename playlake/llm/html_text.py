@@ -5,16 +5,21 @@ length and punctuation per piece are added up; content has long, punctuated
 pieces, while menus and notices have many short ones. The ratios are smoothed
 over paths that follow each other in the page and fused per enclosing container,
 so a short heading between long paragraphs is kept with them. Containers over a
-threshold are the content. Tags and class names weigh the ratios: an article
-counts more, a menu or an advertisement less.
+threshold are the content.
+
+The page's own markup decides what may be content at all. Elements that are surely
+furniture by their tag or name, such as menus, notices and comments, are left out
+before any ratio is taken, however long they are. Less certain names only weigh a
+ratio, and text in an article counts more.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +29,8 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.2
 #: Weight of text in an article or main element.
 MARKED = 3.0
-#: Weight for each kind of page furniture around a text: named by a tag ("-"), or by a less reliable class name ("~").
-FURNISHED = {"-": 0.01, "~": 0.05}
+#: Weight of text in an element whose name only hints at page furniture.
+HINTED = 0.05
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)|[^<]+|<", re.S)
 _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -47,43 +52,88 @@ FURNITURE = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies dialog discussion footer header menu modal nav navbar navigation newsletter notice popup promo "
     "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-
-
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, int, str]]:
-    """Path of tags, number of the enclosing container and of the outermost article (or 0), and text of each block, in page order."""
-    # Open elements, each with its tag, its label in the path, and the container and article it opens or lies in.
-    stack: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
-    containers, text, path, at = 0, [], (), 0
+#: Words that may stand beside these without making the name doubtful, as in site-footer or comment-list.
+NEUTRAL = frozenset(
+    "area bar block body bottom box container content form global inner item items left link links list main message page primary "
+    "right secondary section site slot text top wrap wrapper".split())
+
+
+class Element(NamedTuple):
+    """An open element; numbers stand for its path of tags and for the elements around it, 0 for none."""
+
+    tag: str
+    path: int
+    container: int
+    article: int
+    furniture: int
+    weight: float
+
+
+class Block(NamedTuple):
+    path: int
+    container: int
+    weight: float
+    text: str
+
+
+def _furniture(tag: str, attributes: str) -> str:
+    """``sure`` or ``hinted`` if an element's tag or names mark page furniture, else empty."""
+    if tag in BOILERPLATE:
+        return "sure"
+    if tag in ("html", "body", "main"):
+        return ""
+    found = ""
+    for m in _LABEL.finditer(attributes):
+        for name in "".join(filter(None, m.groups())).lower().split():
+            parts = {*re.split(r"[^a-z]+", name)} - {""}
+            if parts & FURNITURE:
+                if parts <= FURNITURE | NEUTRAL and parts != {"widget"} and (tag != "article" or parts <= FURNITURE):
+                    return "sure"
+                found = "hinted"
+    return "" if tag == "article" else found
+
+
+def blocks(page: str) -> list[Block]:
+    """The blocks of text outside page furniture, in page order."""
+    stack, opened = [Element("", 0, 0, 0, 0, 1.0)], Counter()
+    paths: dict[tuple[int, str], int] = {}
+    # The furniture around each piece of furniture, those that are forms, and those that hold the page itself.
+    around, forms, wrappers = [0], set(), set()
+    found: list[tuple[int, Block]] = []
+    text: list[str] = []
+    containers, at, own = 0, 0, stack[0]
     unclosed: set[str] = set()
+    seen_article = False
 
-    def finished() -> Iterator[tuple[tuple[str, ...], int, int, str]]:
+    def finish() -> None:
         # White space within a block counts as one space.
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield path, inside, article, joined
+            found.append((own.furniture, Block(own.path, own.article or own.container, own.weight, joined)))
+
+    def close(k: int) -> None:
+        opened.subtract(e.tag for e in stack[k:])
+        del stack[k:]
 
-    inside = article = 0
     while token := _TOKEN.match(page, at):
         at = token.end()
         closing, tag, attributes = token.groups()
         tag = (tag or "").lower()
         if not tag:
-            piece = token[0]
-            if not piece.startswith(("<!", "<?")):
+            if not token[0].startswith(("<!", "<?")):
                 if not text:
-                    path, (inside, article) = tuple(label for _, label, _, _ in stack[1:]), stack[-1][2:]
-                text.append(piece)
+                    own = stack[-1]
+                text.append(token[0])
             continue
-        if tag in BLOCKS or tag == "br":
-            if tag == "br":
-                text.append(" ")
-                continue
-            yield from finished()
+        if tag == "br":
+            text.append(" ")
+            continue
+        if tag in BLOCKS:
+            finish()
         if closing:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag))
             continue
         if tag in UNREAD:
             if not attributes.endswith("/") and tag not in unclosed:
@@ -100,57 +150,63 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, int, str]]:
         if tag in BLOCKS:  # a new block ends an open paragraph, and a new item the one before
             ends = {"p", "h1", "h2", "h3", "h4", "h5", "h6"} | ({tag} & {"li", "td", "th", "tr", "dd", "dt"})
             for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] in ends:
-                    del stack[k:]
+                if stack[k].tag in ends:
+                    close(k)
                     break
-                if stack[k][0] in CONTAINERS or stack[k][0] in ("ul", "ol"):
+                if stack[k].tag in CONTAINERS or stack[k].tag in ("ul", "ol"):
                     break
-        names = {w for m in _LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-        words = names & FURNITURE if tag not in ("html", "body", "article", "main") else ()
-        label = "-" + tag if tag in BOILERPLATE else "~" + min(words) if words else tag
-        around, marked = stack[-1][2:]
-        if tag in CONTAINERS:
-            containers += 1
-            around = containers
-        stack.append((tag, label, around, marked or (containers if tag in ("article", "main") else 0)))
-    yield from finished()
-
-
-def _weight(furniture: set[str]) -> float:
-    return math.prod(FURNISHED[label[0]] for label in furniture)
+        above, kind = stack[-1], _furniture(tag, attributes)
+        content = tag in ("article", "main") and not kind
+        # What holds the page's first article is no furniture, and a form around its header or menu isn't either.
+        outer = above.furniture
+        while outer and outer not in wrappers and (
+                content and not seen_article or tag in ("nav", "header", "footer") and outer in forms):
+            wrappers.add(outer)
+            outer = around[outer]
+        seen_article |= content
+        furniture = above.furniture
+        if kind == "sure":
+            around.append(furniture)
+            furniture = len(around) - 1
+            if tag in ("form", "fieldset"):
+                forms.add(furniture)
+        containers += tag in CONTAINERS
+        opened[tag] += 1
+        stack.append(Element(
+            tag, paths.setdefault((above.path, tag), len(paths) + 1), containers if tag in CONTAINERS else above.container,
+            above.article or (containers if content else 0), furniture,
+            above.weight * (HINTED if kind == "hinted" else 1) * (MARKED if content and not above.article else 1)))
+    finish()
+
+    def furnished(piece: int) -> bool:
+        while piece in wrappers:
+            piece = around[piece]
+        return piece > 0
+
+    return [block for piece, block in found if not furnished(piece)]
 
 
 def main_text(page: str | None) -> str:
     """Blocks of the page's main text, one per line; empty when there is none."""
-    found = list(blocks(page or ""))
-    # Ratio of each path: characters and punctuation marks per block, by the weight of its tags.
-    sums: dict[tuple[str, ...], list[float]] = {}
-    for path, _, _, text in found:
-        total = sums.setdefault(path, [0, 0, 0])
-        total[0] += len(text)
-        total[1] += len(_PUNCTUATION.findall(text))
+    found = blocks(page or "")
+    # Ratio of each path: characters and punctuation marks per block.
+    sums: dict[int, list[int]] = {}
+    for block in found:
+        total = sums.setdefault(block.path, [0, 0, 0])
+        total[0] += len(block.text)
+        total[1] += len(_PUNCTUATION.findall(block.text))
         total[2] += 1
-    furniture = {path: {label for label in path if label[0] in FURNISHED} for path in sums}
-    ratios = {path: chars / n * (1 + marks / n) * _weight(furniture[path]) * (MARKED if {"article", "main"} & set(path) else 1)
-              for path, (chars, marks, n) in sums.items()}
-    # Smooth over neighbouring paths of one container, then fuse: a container or article is as good as its best path.
-    containers: dict[int, tuple[float, tuple[str, ...]]] = {}
-    articles: dict[int, tuple[float, tuple[str, ...]]] = {}
-    for k, (path, inside, article, _) in enumerate(found):
-        near = [ratios[p] for p, c, _, _ in found[max(0, k - 1):k + 2] if c == inside]
-        own = max(ratios[path], sum(near) / len(near)), path
-        containers[inside] = max(containers.get(inside, own), own)
-        if article:
-            articles[article] = max(articles.get(article, own), own)
-
-    def score(path: tuple[str, ...], inside: int, article: int) -> float:
-        """The better ratio of the block's container and article, less for furniture that their best text isn't in."""
-        around = [containers[inside], articles.get(article, containers[inside])]
-        return max(best * _weight(furniture[path] - furniture[best_path]) for best, best_path in around)
-
-    least = THRESHOLD * max((best for best, _ in containers.values()), default=0.0)
-    kept = [text for path, inside, article, text in found if score(path, inside, article) >= least]
-    return "\n".join(kept)
+    ratios = {path: chars / n * (1 + marks / n) for path, (chars, marks, n) in sums.items()}
+    # Smooth over neighbouring paths of one container, then fuse: a container is as good as its best path.
+    best: dict[int, float] = {}
+    for k, block in enumerate(found):
+        near = [ratios[b.path] for b in found[max(0, k - 1):k + 2] if b.container == block.container]
+        own = max(ratios[block.path], sum(near) / len(near)) * block.weight
+        best[block.container] = max(best.get(block.container, own), own)
+    least = THRESHOLD * max(best.values(), default=0.0)
+    chosen = [k for k, block in enumerate(found) if best[block.container] >= least]
+    # What stands between two pieces of the content, such as a small table, belongs to it.
+    return "\n".join(block.text for block in found[chosen[0]:chosen[-1] + 1]) if chosen else ""
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

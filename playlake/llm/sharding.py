@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,12 +45,14 @@ def place(docs: DataFrame, shards: Sequence[str], key: str = "doc_id", size: int
     Rows with equal keys, NULL keys too, go to one shard. A column that is
     already called ``shard`` is replaced.
     """
+    taken = {c.lower() for c in docs.columns}
+    slot, owner = (next(n for n in (name + "_" * i for i in count()) if n not in taken) for name in ("slot", "owner"))
     owners = docs.sparkSession.createDataFrame(
-        [(slot, shards[owner]) for slot, owner in enumerate(fill_table(shards, size))], "`_slot` int, `_owner` string")
-    slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(size)).cast("int")
+        [(number, shards[shard]) for number, shard in enumerate(fill_table(shards, size))], f"{slot} int, {owner} string")
+    number = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(size)).cast("int")
     # The table has ``size`` rows, however large the corpus.
-    placed = docs.withColumn("_slot", slot).join(F.broadcast(owners), "_slot")
-    return placed.withColumn("shard", F.col("_owner")).drop("_slot", "_owner")
+    placed = docs.withColumn(slot, number).join(F.broadcast(owners), slot)
+    return placed.withColumn("shard", F.col(owner)).drop(slot, owner)
 
 
 def write(docs: DataFrame, path: str, shards: Sequence[str], key: str = "doc_id", files_per_shard: int = 1) -> None:

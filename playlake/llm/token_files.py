@@ -54,7 +54,7 @@ class WordEncoder:
         # A plain dict of strings and bytes is left alone by Python's garbage collector.
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Byte-level vocabularies write printable bytes as themselves and others from U+0100 on.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = iter(range(256, 512))
@@ -84,6 +84,8 @@ class WordEncoder:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.special):  # such tokens may span words
+            return self.exact(text)
         known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
