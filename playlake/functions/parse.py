@@ -94,12 +94,11 @@ def epoch_seconds(c: Column) -> Column:
 
 
 def epoch_to_date(seconds: Column) -> Column:
-    """UTC calendar date of epoch seconds, by exact integer arithmetic.
+    """UTC calendar date of epoch seconds, whatever the session time zone; NULL beyond the range of dates.
 
-    The result does not depend on the session time zone.
+    Doubles are exact enough here: they tell all seconds apart whose day is a valid date.
     """
-    days = (seconds - F.pmod(seconds, F.lit(86400))) / F.lit(86400)
-    return F.date_from_unix_date(days.try_cast("int"))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).try_cast("int"))
 
 
 def vote_within_cap(c: Column, cap: int = 1000, allow_plus: bool = True) -> Column:

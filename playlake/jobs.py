@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions import PRICE_BANDS
 from playlake.operators import order_by_labels
-from playlake.plans import gold, pipeline, quality, reports, silver
+from playlake.plans import affinity, gold, pipeline, quality, reports, silver, trends
 from playlake.schemas import GOLD_SCHEMAS
 from playlake.session import configure, new_work_dir
 from playlake.sources import read_raw_table, read_raw_tables
@@ -386,3 +386,36 @@ def player_library_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.player_library_value(
         _clean(spark, raw_dir, "purchased_games"), _clean(spark, raw_dir, "game_prices")
     )
+
+
+# ------------------------------------------------------------------ libraries, prices and wording
+
+def similar_games(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game the ten games most often found in the same libraries, relative to the owners of either."""
+    return affinity.similar_games(_clean(spark, raw_dir, "purchased_games"))
+
+
+def player_game_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per player ten games not owned that resemble the owned ones."""
+    purchased = _clean(spark, raw_dir, "purchased_games")
+    return affinity.player_game_recommendations(purchased, affinity.similar_games(purchased))
+
+
+def price_period_feedback(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game and period of unchanged price: the price and the reviews posted while it was in force."""
+    return trends.price_period_feedback(_raw(spark, raw_dir, "game_prices"), _clean(spark, raw_dir, "reviews_l"))
+
+
+def game_rating_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game and posting day: the recommendation rate of the last 30 days and of all reviews so far."""
+    return trends.game_rating_trend(_clean(spark, raw_dir, "reviews_l"))
+
+
+def review_word_feedback(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per language and word: reviews that use the word and how often they recommend the game."""
+    return trends.review_word_feedback(_clean(spark, raw_dir, "reviews_l"))
+
+
+def raw_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missing, empty and padded values, longest text and distinct values of every raw column."""
+    return quality.raw_column_profile(read_raw_tables(configure(spark), raw_dir))

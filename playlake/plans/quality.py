@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,3 +149,31 @@ def mart_invariant_checks(
         F.col("violations").cast("bigint").alias("violations"),
         (F.col("violations") == 0).alias("passed"),
     )
+
+
+# ------------------------------------------------------------------ column profile
+
+#: Standard error of the distinct estimates; the error itself stays below five times this.
+DISTINCT_ERROR = 0.01
+_PADDED = r"^[ \t\n\x0B\f\r]|[ \t\n\x0B\f\r]\z"
+
+
+def column_profile(rows: DataFrame, name: str) -> DataFrame:
+    """One row per text column: rows, NULLs, empty and padded values, longest text and about how many distinct values.
+
+    All columns are measured in one scan. Every map task keeps a sketch of fixed size per column.
+    """
+    def measures(c: str) -> Column:
+        value = F.col(f"`{c}`")
+        return F.struct(
+            F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows_cnt"),
+            F.count_if(value.isNull()).alias("null_cnt"), F.count_if(value == "").alias("empty_cnt"),
+            F.count_if(value.rlike(_PADDED)).alias("padded_cnt"), F.max(F.length(value)).alias("max_length"),
+            F.approx_count_distinct(value, DISTINCT_ERROR).alias("distinct_estimate"))
+
+    return rows.agg(F.array(*map(measures, rows.columns)).alias("columns")).select(F.inline("columns"))
+
+
+def raw_column_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """``column_profile`` of every raw feed."""
+    return union_all(column_profile(rows, table) for table, rows in raw.items())

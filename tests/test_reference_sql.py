@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from playlake import jobs
-from playlake.plans import pipeline_sql, reports_sql, silver_sql
+from playlake.plans import pipeline_sql, reports_sql, silver_sql, trends_sql
 from tests.conftest import assert_same_bag, data_dir, duck, duck_rows, small_folders, spark_rows
 
 CASES = {
@@ -54,6 +54,11 @@ CASES = {
     "developer_performance": (jobs.developer_performance, reports_sql.DEVELOPER_PERFORMANCE_SQL),
     "player_library_value": (jobs.player_library_value, reports_sql.PLAYER_LIBRARY_VALUE_SQL),
     "publisher_performance": (jobs.publisher_performance, reports_sql.PUBLISHER_PERFORMANCE_SQL),
+    "similar_games": (jobs.similar_games, trends_sql.SIMILAR_GAMES_SQL),
+    "player_game_recommendations": (jobs.player_game_recommendations, trends_sql.PLAYER_GAME_RECOMMENDATIONS_SQL),
+    "price_period_feedback": (jobs.price_period_feedback, trends_sql.PRICE_PERIOD_FEEDBACK_SQL),
+    "game_rating_trend": (jobs.game_rating_trend, trends_sql.GAME_RATING_TREND_SQL),
+    "review_word_feedback": (jobs.review_word_feedback, trends_sql.REVIEW_WORD_FEEDBACK_SQL),
 }
 
 # Whole-chain jobs are slow; they run on the smallest tables only.
