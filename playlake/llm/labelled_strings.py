@@ -2,7 +2,7 @@
 
 Random strings are drawn evenly from every alphabet that keys and tokens are
 usually written in. Ordinary ones are words joined as in identifiers, file paths
-and addresses, and plain numbers. Both lists are the same on every call.
+and addresses, plain numbers, ruled lines and genetic sequences. Both lists are the same on every call.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def random_strings(each: int = 300) -> list[str]:
 
 
 def ordinary_strings(each: int = 600) -> list[str]:
-    """``each`` strings of every way to join words, and as many plain numbers."""
+    """``each`` strings of every way to join words, and as many plain numbers, ruled lines and genetic sequences."""
     pick = random.Random(2)
     joins = (
         "_".join, "-".join, "/".join, "".join,
@@ -68,4 +68,6 @@ def ordinary_strings(each: int = 600) -> list[str]:
         lambda w: f"{pick.randint(1990, 2030)}-{pick.randint(1, 12):02}-{pick.randint(1, 28):02}-" + "_".join(w),
     )
     joined = [join(pick.choices(WORDS, k=pick.randint(3, 6))) for join in joins for _ in range(each)]
-    return joined + ["".join(pick.choices(string.digits, k=pick.randint(16, 24))) for _ in range(each)]
+    numbers = ["".join(pick.choices(string.digits, k=pick.randint(16, 24))) for _ in range(each)]
+    lines = [pick.choice(("-", "_", "=", "+", "/", "-+", "_-")) * pick.randint(16, 40) for _ in range(each)]
+    return joined + numbers + lines + ["".join(pick.choices("ACGT", k=pick.randint(16, 60))) for _ in range(each)]

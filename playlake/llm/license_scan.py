@@ -1,10 +1,11 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
-A logistic regression over word pairs tells licence families apart from ordinary
-text. It is trained on the notices below, whole and with words left out, against
-ordinary paragraphs of the corpus. A paragraph is ordinary unless the probability
-of a notice is above what held-back ordinary paragraphs reach. The family is the
-one whose wording it holds; a notice that holds none is of an unknown licence.
+A logistic regression over word pairs tells licence families apart, and all of them
+from ordinary text. It is trained on the notices below, whole and with words left
+out, against ordinary paragraphs of the corpus. The classifier names the family, and
+the text must hold most of one of that family's notices. Text that looks like a
+notice but holds none is of an unknown licence; how much it must look like one is
+set on texts that were held back from training.
 """
 
 from __future__ import annotations
@@ -41,6 +42,14 @@ NOTICES = {
     ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    ),
+    "GPL": (
+        "Licensed under the GNU General Public License.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     ),
     "MIT": (
@@ -79,17 +88,30 @@ NOTICES = {
         "No part of this publication may be reproduced, distributed, or transmitted in any form without the prior written permission of the publisher.",
     ),
 }
+#: The tag that names a licence by its identifier.
+TAG = "SPDX-License-Identifier: {}"
+NOTICES = {family: (*notices, TAG.format(family)) for family, notices in NOTICES.items()}
 UNKNOWN = "unknown"
 #: Wording that notices of any licence share; it names none.
 GENERAL = (
     "Licensed under the terms of the license.", "This software is licensed under the", "This work is licensed under the",
     "Released under the terms of the public license", "Distributed under the license, see the LICENSE file for details.",
-    "You may use, copy, modify and distribute this software under the terms of this license",
+    "You may use, copy, modify and distribute this software under the terms of this license", TAG.format("other"),
+)
+#: Sentences that use the words of notices without being one.
+ORDINARY_USES = (
+    "The work was released under the name of his brother, and it is licensed in many countries.",
+    "She renewed her driving licence before the old version expired.", "The pub lost its license to sell alcohol to the public.",
+    "The foundation published a general report on free software in schools.", "He asked for permission to use the hall free of charge.",
+    "The conditions of the permission are met when all copies are returned.", "A licence fee is charged for every person in the building.",
+    "The software is used in this work to modify images of the source.", "The public may copy the file at the library.",
+    "Their license to practise was granted under the terms of the old law.", "All rights of the workers were reserved in the contract.",
+    "The film was distributed under another title in any country that licensed it.",
 )
 #: Share of a notice's word pairs that a paragraph must hold.
 LEAST_OVERLAP = 0.7
-#: Least probability of a notice that holds no known wording; a few common word pairs don't reach it.
-LEAST_UNKNOWN = 0.9
+#: Families less probable than this aren't compared with the text.
+LEAST_CHANCE = 0.05
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
 
@@ -119,31 +141,38 @@ class Classifier:
         """Probability that a text with these word pairs is a notice."""
         return 0.0 if self.weights.keys().isdisjoint(pairs) else 1 - float(self.probabilities(pairs)[0])
 
-    def known(self, text: str) -> list[tuple[str, float, float, set[str]]]:
-        """Family, probability, overlap and word pairs of each known wording in the text, the closest first."""
-        left, found = word_pairs(text), []
-        while not self.weights.keys().isdisjoint(left):
-            overlap, _, k, notice = max(((len(left & n) / len(n), len(n), k, n) for k, n in self.notices), key=lambda x: x[:2])
-            if overlap < LEAST_OVERLAP:
+    def confirmed(self, pairs: set[str]) -> tuple[str, float, float, set[str]] | None:
+        """The most probable family of which the text holds a notice: name, probability, overlap and the notice's word pairs."""
+        chances = self.probabilities(pairs)[:len(self.families) + 1]
+        # What the classifier can't decide goes to the family listed first.
+        for k in np.argsort(-chances[1:], kind="stable") + 1:
+            if chances[k] < LEAST_CHANCE:
                 break
-            if (chance := self.chance(left & notice)) > self.threshold:
-                found.append((self.families[k - 1], chance, overlap, notice))
-            left -= notice
+            overlap, _, notice = max(((len(pairs & n) / len(n), len(n), n) for own, n in self.notices if own == k), key=lambda x: x[:2])
+            if overlap >= LEAST_OVERLAP:
+                return self.families[k - 1], float(chances[k]), overlap, notice
+        return None
+
+    def known(self, text: str) -> list[tuple[str, float, float, set[str]]]:
+        """Every notice in the text, the most probable first."""
+        left, found = word_pairs(text) & self.weights.keys(), []
+        while left and (hit := self.confirmed(left)):
+            found.append(hit)
+            left -= hit[3]
         return found
 
     def classify(self, paragraph: list[tuple[int, str]]) -> list[tuple[int, str, float, float]]:
         """Line, family, probability and overlap of each notice in a paragraph of numbered lines, wrapped or not."""
-        found, rest = [], []
-        for n, line in paragraph:
-            hits = self.known(line)
-            found += [(n, *hit[:3]) for hit in hits]
-            rest += [] if hits else [(n, line)]
-        if len(rest) > 1:
-            for *hit, notice in self.known(" ".join(line for _, line in rest)):
-                found.append((max(rest, key=lambda x: len(word_pairs(x[1]) & notice))[0], *hit))
+        found = []
+        pairs = {n: word_pairs(line) & self.weights.keys() for n, line in paragraph}
+        for *hit, notice in self.known(" ".join(line for _, line in paragraph)):
+            held = {n: len(own & notice) / len(notice) for n, own in pairs.items()}
+            # A notice on a line of its own is listed for each such line, a wrapped one where most of it stands.
+            lines = [n for n, share in held.items() if share >= LEAST_OVERLAP] or [max(held, key=held.get)]
+            found += [(n, *hit) for n in lines]
         if not found:
-            chance, n = max((self.chance(word_pairs(line)), -n) for n, line in paragraph)
-            if chance > max(self.threshold, LEAST_UNKNOWN):
+            chance, n = max((self.chance(own), -n) for n, own in pairs.items())
+            if chance > self.threshold:
                 found.append((-n, UNKNOWN, chance, 0.0))
         return sorted(found)
 
@@ -155,7 +184,11 @@ def paragraphs(text: str) -> list[list[tuple[int, str]]]:
 
 
 def train(ordinary: list[str], *, variants: int = 20, steps: int = 300, seed: int = 7) -> Classifier:
-    """Fit the classifier on the notices and some ordinary paragraphs, a third of which only set the threshold."""
+    """Fit the classifier on the notices and some ordinary paragraphs.
+
+    A third of the ordinary texts, sentences with the words of notices among them, is held back.
+    Text of an unknown licence must look more like a notice than any of these.
+    """
     random = np.random.default_rng(seed)
     wordings = [*NOTICES.values(), GENERAL]
     known = sorted(set().union(*(word_pairs(n) for notices in wordings for n in notices)))
@@ -171,7 +204,8 @@ def train(ordinary: list[str], *, variants: int = 20, steps: int = 300, seed: in
     # Pieces of notices in new surroundings, and paragraphs that only share their words, are ordinary.
     every = [w for notices in NOTICES.values() for n in notices for w in n.split()]
     mixed = [" ".join(random.choice(every, 12)) for _ in range(10 * variants)]
-    held_back, used = ordinary[::3] + mixed[::3], [p for k, p in enumerate(ordinary) if k % 3] + [p for k, p in enumerate(mixed) if k % 3]
+    others = [ordinary, mixed, list(ORDINARY_USES)]
+    held_back, used = [p for texts in others for p in texts[::3]], [p for texts in others for k, p in enumerate(texts) if k % 3]
     rows += [word_pairs(p) for p in used] + [set()]
     classes += [0] * (len(used) + 1)
     x = np.zeros((len(rows), len(known)))
@@ -192,10 +226,17 @@ def train(ordinary: list[str], *, variants: int = 20, steps: int = 300, seed: in
 
 
 def ordinary_paragraphs(docs: DataFrame, text: str = "text", limit: int = 3000) -> list[str]:
-    """At most ``limit`` short paragraphs without the words of a notice, the same ones for the same corpus."""
-    lines = docs.select(F.explode(F.split(F.col(text), "\n")).alias("line")).where(
+    """At most ``limit`` short paragraphs without the words of a notice, the same ones for the same corpus.
+
+    They come from about four times as many documents, chosen by a hash, so the
+    driver receives as much from a large corpus as from a small one.
+    """
+    share = min(1.0, 4 * limit / max(1, docs.count()))
+    chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
+    lines = chosen.select(F.explode(F.split(F.col(text), "\n")).alias("line")).where(
         F.char_length("line").between(20, 2000) & ~F.col("line").rlike("(?i)licen[sc]e|copyright|permission|rights reserved|redistribut"))
-    return [r["line"] for r in lines.orderBy(F.xxhash64("line"), "line").limit(limit).collect()]
+    # One task ranks what is left of that fixed number of documents.
+    return [r["line"] for r in lines.coalesce(1).orderBy(F.xxhash64("line"), "line").limit(limit).collect()]
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 3000) -> DataFrame:

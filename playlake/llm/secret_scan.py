@@ -66,11 +66,16 @@ def base_spans(text: Column) -> Column:
 
 
 def findings(text: Column) -> Column:
-    """Struct of ``base`` spans and ``other`` long runs of identifier characters that touch no base span."""
+    """Struct of ``base`` spans and ``other`` long runs of identifier characters that reach beyond every base span."""
     text = F.coalesce(text, F.lit(""))
     both = F.struct(base_spans(text).alias("base"), _spans(text, "random", len(KINDS), CANDIDATE, 0).alias("long"))
     return let(both, lambda b: F.struct(b["base"].alias("base"), F.filter(b["long"], lambda c: ~F.exists(
-        b["base"], lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))).alias("other")))
+        b["base"], lambda s: (s["start"] <= c["start"]) & (c["end"] <= s["end"]))).alias("other")))
+
+
+def _apart(s: Column) -> Column:
+    """The long runs that touch no base span."""
+    return F.filter(s["other"], lambda c: ~F.exists(s["base"], lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
 
 
 @dataclass(frozen=True)
@@ -100,16 +105,17 @@ def train(found: DataFrame, *, threshold: float = math.log(1e4)) -> CharacterMod
     """Fit both models on labelled strings and every finding of the corpus, ``found`` holding the struct ``s`` of each document.
 
     The corpus adds the distinct values of the fixed patterns (random) and the
-    other distinct long runs (ordinary). It only refines the models: its known
+    other distinct long runs (ordinary), unless a known secret is part of them. It only refines the models: its known
     secrets may be few or all written in one alphabet, and unknown ones are among
     its other runs. Pairs of characters are counted by Spark; the driver gets one
     row per pair and label, some thousands at most.
     """
     value = F.regexp_extract("x.value", r"([A-Za-z0-9+/_-]+=*)$", 1)
     samples = found.select(F.lit(True).alias("random"), F.explode("s.base").alias("x")).unionByName(
-        found.select(F.lit(False).alias("random"), F.explode("s.other").alias("x"))
+        found.select(F.lit(False).alias("random"), F.explode(_apart(F.col("s"))).alias("x"))
     ).select("random", value.alias("value")).where("length(value) > 1").distinct()
-    pairs = F.transform(F.sequence(F.lit(1), F.char_length("value") - 1), lambda i: F.substring("value", i, F.lit(2)))
+    letters, last = F.split("value", ""), F.char_length("value") - 1
+    pairs = F.zip_with(F.slice(letters, 1, last), F.slice(letters, 2, last), lambda a, b: F.concat(a, b))
     counts = samples.select("random", F.explode(pairs).alias("pair")).groupBy(
         "random", "pair").count().collect()
     n = {label: _refined(labelled, {r["pair"]: r["count"] for r in counts if r["random"] == label})
