@@ -62,6 +62,8 @@ def test_id_list(spark, text, expected):
 
 @pytest.mark.parametrize("text, expected", [
     ("1600000000", dt.date(2020, 9, 13)), ("0", dt.date(1970, 1, 1)), ("-1", dt.date(1969, 12, 31)),
+    ("-86400", dt.date(1969, 12, 31)), ("-86401", dt.date(1969, 12, 30)), ("86399", dt.date(1970, 1, 1)),
+    ("-9223372036854775808", None), ("9223372036854775807", None),
 ])
 def test_epoch_to_date(spark, text, expected):
     assert one(spark, lambda c: pf.epoch_to_date(pf.epoch_seconds(c)), text) == expected
