@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions import PRICE_BANDS
 from playlake.operators import order_by_labels
-from playlake.plans import affinity, gold, pipeline, quality, reports, silver, trends
+from playlake.plans import affinity, gold, markets, pipeline, quality, reports, silver, titles, trends, verdicts
 from playlake.schemas import GOLD_SCHEMAS
 from playlake.session import configure, new_work_dir
 from playlake.sources import read_raw_table, read_raw_tables
@@ -419,3 +419,31 @@ def review_word_feedback(spark: SparkSession, raw_dir: str) -> DataFrame:
 def raw_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Missing, empty and padded values, longest text and distinct values of every raw column."""
     return quality.raw_column_profile(read_raw_tables(configure(spark), raw_dir))
+
+
+# ------------------------------------------------------------------ markets and missing values
+
+def player_review_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per month of first reviews: the players who review again in each later month."""
+    return markets.player_review_retention(_clean(spark, raw_dir, "reviews_l"), _clean(spark, raw_dir, "reviews_s"))
+
+
+def localisation_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game and review language: reviews, recommendation rate and whether the game supports it."""
+    return markets.localisation_demand(_raw(spark, raw_dir, "games_list"), _clean(spark, raw_dir, "reviews_l"))
+
+
+def regional_price_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per game and currency: its newest price relative to what the store usually charges for the dollar price."""
+    return markets.regional_price_gaps(_raw(spark, raw_dir, "game_prices"))
+
+
+def unmatched_title_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For scraped-review titles that match no game: the catalogue titles within a few typing errors."""
+    return titles.unmatched_title_suggestions(unmatched_review_titles(spark, raw_dir), _clean(spark, raw_dir, "games_list"))
+
+
+def short_review_verdicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per short review the likelihood, learnt from the large feed, that its text recommends the game."""
+    short = silver.clean_reviews_s(_raw(spark, raw_dir, "reviews_s"), "reviewid")
+    return verdicts.short_review_verdicts(_clean(spark, raw_dir, "reviews_l"), short)

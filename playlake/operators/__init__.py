@@ -6,6 +6,7 @@ from playlake.operators.core import (
     explode_values,
     label_rank,
     latest_per_key,
+    median_per_key,
     order_by_labels,
     top_per_key,
     union_all,
@@ -19,6 +20,6 @@ from playlake.operators.sketch import (
 
 __all__ = [
     "all_not_null", "duplicate_key_count", "explode_values", "label_rank", "latest_per_key",
-    "order_by_labels", "top_per_key", "union_all", "DEFAULT_LG_K", "distinct_sketch", "merge_sketches",
+    "median_per_key", "order_by_labels", "top_per_key", "union_all", "DEFAULT_LG_K", "distinct_sketch", "merge_sketches",
     "sketch_estimate",
 ]

@@ -49,6 +49,26 @@ def top_per_key(
     return best.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def median_per_key(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """The exact median of each key's positive numbers; of an even count, the mean of the middle two.
+
+    Values are counted in narrow bands first, and only the bands that hold the middle
+    are looked at one by one. So no task gets all values of a key, however many it has.
+    """
+    band = F.floor(F.log2(value) * 1024).alias("band")
+    values = df.groupBy(key, band, value).agg(F.count(F.lit(1)).alias("n"))
+    bands = values.groupBy(key, "band").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(key)
+    placed = bands.select(
+        key, "band", (F.sum("n").over(whole.orderBy("band")) - F.col("n")).alias("before"), "n", F.sum("n").over(whole).alias("total"))
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = placed.where((F.col("before") < high) & (F.col("before") + F.col("n") >= low)).drop("n")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(key, "band").orderBy(value))
+    ranked = values.join(middle, [key, "band"]).withColumn("upto", upto)
+    around = ranked.where((F.col("upto") >= low) & (F.col("upto") - F.col("n") < high))
+    return around.groupBy(key).agg(((F.min(value) + F.max(value)) / 2).alias(name))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Bag union by column name; repeated rows are kept."""
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -112,8 +112,11 @@ def reviews_s_keep() -> Column:
     return all_not_null("playerid", "gameid", "review", "helpful", "funny", iso_date(F.col("posted")))
 
 
-def clean_reviews_s(raw: DataFrame) -> DataFrame:
-    """Short reviews with 64-bit ids, 32-bit votes and a posting date; no vote cap."""
+def clean_reviews_s(raw: DataFrame, *raw_columns: str) -> DataFrame:
+    """Short reviews with 64-bit ids, 32-bit votes and a posting date; no vote cap.
+
+    ``raw_columns`` are kept beside them, unchanged.
+    """
     posted = iso_date(F.col("posted"))
     types = {"playerid": "bigint", "gameid": "bigint", "helpful": "int", "funny": "int"}
     whole = {name: whole_number(F.col(name), dtype) for name, dtype in types.items()}
@@ -125,6 +128,7 @@ def clean_reviews_s(raw: DataFrame) -> DataFrame:
         whole["helpful"].alias("helpful"),
         whole["funny"].alias("funny"),
         posted.alias("posted_date"),
+        *raw_columns,
     )
 
 

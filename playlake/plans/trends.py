@@ -6,7 +6,7 @@ most one row for each calendar day of a game, however many reviews it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.parse import grouped_number
@@ -17,6 +17,11 @@ RECENT_DAYS = 30
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
+def used_words(text: Column) -> Column:
+    """The words of a text, each once: runs of letters, combining marks and decimal digits, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+
 def reviews_by_day(reviews_l: DataFrame) -> DataFrame:
     """Per game and posting day: reviews and recommending ones."""
     return reviews_l.groupBy("gameid", "posted_date").agg(
@@ -71,8 +76,7 @@ def review_word_feedback(reviews_l: DataFrame) -> DataFrame:
 
     Words are runs of letters, combining marks and decimal digits in any script, in lower case.
     """
-    used = F.array_distinct(F.regexp_extract_all(F.lower("review"), F.lit(_WORD), F.lit(0)))
-    words = reviews_l.select("language", "recommended", F.explode(used).alias("word")).groupBy("language", "word").agg(
+    words = reviews_l.select("language", "recommended", F.explode(used_words(F.col("review"))).alias("word")).groupBy("language", "word").agg(
         F.count(F.lit(1)).alias("reviews_cnt"), F.count_if("recommended").alias("pos"))
     languages = reviews_l.groupBy("language").agg(
         safe_ratio(F.count_if("recommended"), F.count(F.lit(1))).alias("language_recommendation_rate"))

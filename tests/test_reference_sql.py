@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from playlake import jobs
-from playlake.plans import pipeline_sql, reports_sql, silver_sql, trends_sql
+from playlake.plans import markets_sql, pipeline_sql, reports_sql, silver_sql, trends_sql
 from tests.conftest import assert_same_bag, data_dir, duck, duck_rows, small_folders, spark_rows
 
 CASES = {
@@ -59,6 +59,9 @@ CASES = {
     "price_period_feedback": (jobs.price_period_feedback, trends_sql.PRICE_PERIOD_FEEDBACK_SQL),
     "game_rating_trend": (jobs.game_rating_trend, trends_sql.GAME_RATING_TREND_SQL),
     "review_word_feedback": (jobs.review_word_feedback, trends_sql.REVIEW_WORD_FEEDBACK_SQL),
+    "player_review_retention": (jobs.player_review_retention, markets_sql.PLAYER_REVIEW_RETENTION_SQL),
+    "localisation_demand": (jobs.localisation_demand, markets_sql.LOCALISATION_DEMAND_SQL),
+    "regional_price_gaps": (jobs.regional_price_gaps, markets_sql.REGIONAL_PRICE_GAPS_SQL),
 }
 
 # Whole-chain jobs are slow; they run on the smallest tables only.
