@@ -59,6 +59,7 @@ class WordEncoder:
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = iter(range(256, 512))
         self.letters = {b: b if b in printable else next(hidden) for b in range(256)}
+        self.space = chr(self.letters[ord(" ")])
 
     def word(self, word: str) -> bytes:
         ids = self.known.get(word)
@@ -69,17 +70,23 @@ class WordEncoder:
         return ids
 
     def _new(self, word: str) -> bytes:
-        if not word or _SPACES.match(word[-1]) or _SPACES.match(word.lstrip("\x00")):
-            raise _SpaceAtEdge
         plain = _WORD.fullmatch(word)
-        if plain and plain[1].lstrip("\x00").isalpha():
-            if plain[2]:
-                return self.word(plain[1]) + self.word("\x00" + plain[2])
-            spelled = word[1:] if word[0] == "\x00" else " " + word
-            spelled = spelled.encode().decode("latin-1").translate(self.letters)
-            return _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
+        if plain:
+            letters, marks = plain.groups()
+            if marks:
+                return self.word(letters) + self.word("\x00" + marks)
+            spelled = letters[1:] if letters[0] == "\x00" else " " + letters
+            if letters.isascii():  # only the space is written otherwise
+                return self._model(spelled.replace(" ", self.space))
+            if letters.lstrip("\x00").isalpha():
+                return self._model(spelled.encode().decode("latin-1").translate(self.letters))
+        elif not word or _SPACES.match(word[-1]) or _SPACES.match(word.lstrip("\x00")):
+            raise _SpaceAtEdge
         return self.exact(word[1:] if word[0] == "\x00" else " " + word)
 
+    def _model(self, spelled: str) -> bytes:
+        return _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
+
     def exact(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
