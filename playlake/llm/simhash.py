@@ -75,7 +75,8 @@ def linked(fps: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     steps = [0] + [sign * (1 << (KEY_BITS * i)) for i in segments for sign in (1, -1)]
     near = fps.select("fp", cell.alias("cell")).select(
         "fp", "cell", F.explode(F.array(*[F.col("cell") + F.lit(s) for s in steps])).alias("meet"))
-    a, b = near.alias("a"), near.alias("b")
+    # Spark estimates the size of ``near`` from ``fps``, many times too low, and would broadcast it through the driver.
+    a, b = near.alias("a"), near.alias("b").hint("merge")
     # Two vectors in one cell meet there and in all its neighbours; only the cell itself counts.
     once = (F.col("a.cell") != F.col("b.cell")) | (F.col("a.cell") == F.col("a.meet"))
     differing = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp")))
