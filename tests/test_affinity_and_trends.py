@@ -50,6 +50,17 @@ def test_similar_games_and_recommendations_equal_brute_force(spark, block_games)
     assert sorted(map(tuple, affinity.player_game_recommendations(purchased, got).collect())) == sorted(want)
 
 
+def _steps_after(df, step: str) -> str:
+    """The physical plan above the first mention of ``step``."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text[:text.index(step)]
+
+
+def test_pairs_of_games_are_never_shuffled(spark):
+    purchased = spark.createDataFrame(_libraries(1), "playerid string, library array<string>")
+    assert "Exchange" not in _steps_after(affinity.similar_games(purchased), "MapInArrow")
+
+
 def _reviews(spark, rows: list[tuple[str, date, str]]):
     return clean_reviews_l(raw(spark, "reviews_l", [
         review_l(game, "p", recommended, created=str((day - EPOCH).days * 86400 + 5)) for game, day, recommended in rows]))
