@@ -61,6 +61,12 @@ def test_pairs_of_games_are_never_shuffled(spark):
     assert "Exchange" not in _steps_after(affinity.similar_games(purchased), "MapInArrow")
 
 
+def test_candidates_of_a_player_are_never_shuffled(spark):
+    purchased = spark.createDataFrame(_libraries(1), "playerid string, library array<string>")
+    similar = spark.createDataFrame([("1", "2")], "gameid string, similar_gameid string")
+    assert "Exchange" not in _steps_after(affinity.player_game_recommendations(purchased, similar), "Generate explode")
+
+
 def _reviews(spark, rows: list[tuple[str, date, str]]):
     return clean_reviews_l(raw(spark, "reviews_l", [
         review_l(game, "p", recommended, created=str((day - EPOCH).days * 86400 + 5)) for game, day, recommended in rows]))
