@@ -7,6 +7,7 @@ from datetime import date
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlake.operators import median_per_key
 from playlake.plans import markets, titles, verdicts
@@ -80,6 +81,14 @@ def test_suggestions_equal_brute_force(spark):
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 50
 
 
+def test_titles_that_share_only_their_last_word_never_meet(spark):
+    schema, moves = "title string", F.array(*titles._moves(2, 2))
+    first, second, misspelled = (titles._fragments(spark.createDataFrame([(t,)], schema), "title", moves).select("fragment") for t in (
+        "Winter Harbour: Gold Edition", "Silent Machine: Blue Edition", "Wintr Harbour: Gold Editions"))
+    assert not first.intersect(second).count()
+    assert first.intersect(misspelled).count()
+
+
 def test_words_that_decide_verdicts_are_learnt(spark):
     pick = random.Random(3)
     neutral = [f"w{i}" for i in range(300)]
