@@ -129,11 +129,13 @@ def near_duplicates(
     marked = stored(fingerprints(docs, shingle_words, key, text), "fingerprints")
     distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = components(linked(distinct, max_distance))
-    grouped = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
+    # These tables grow with the corpus, and copies make their files far smaller than their rows. By the files' size
+    # Spark would broadcast them through the driver.
+    grouped = distinct.join(roots.hint("merge"), distinct["fp"] == roots["node"], "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "root").select("fp", "component_id")
-    return marked.join(named, "fp").select("doc_id", _hexadecimal(F.col("fp")).alias("fingerprint"), "component_id")
+    named = grouped.join(smallest.hint("merge"), "root").select("fp", "component_id")
+    return marked.join(named.hint("merge"), "fp").select("doc_id", _hexadecimal(F.col("fp")).alias("fingerprint"), "component_id")
 
 
 def _hexadecimal(value: Column) -> Column:
